@@ -11,8 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fhirlake.operators import analytics, approx, quality, views
-from fhirlake.sources.tables import read_table, read_tables
+from fhirlake.operators import analytics, approx, flatten, quality, views
+from fhirlake.operators import bundles as bundle_ops
+from fhirlake.plans import jobs
+from fhirlake.session import configure, fresh_dir
+from fhirlake.sources import warehouse
+from fhirlake.sources.tables import read_table, read_tables, table_path
 
 
 def _t(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -188,3 +192,116 @@ def duplicate_key_rows(spark: SparkSession, folder: str) -> DataFrame:
 def out_of_range_labs(spark: SparkSession, folder: str) -> DataFrame:
     (observations,) = _t(spark, folder, "observations")
     return quality.out_of_range_labs(observations)
+
+
+# --- bundle lines ----------------------------------------------------------
+
+
+# The date stamped on reports written by the jobs below; it is a parameter of
+# the report, not a column of any result.
+REPORT_DATE = "2025-04-01"
+
+
+def _bundles(spark: SparkSession, folder: str) -> DataFrame:
+    configure(spark)
+    return jobs.read_bundle_lines(spark, table_path(folder, "bundles"))
+
+
+def explode_resources(spark: SparkSession, folder: str) -> DataFrame:
+    return flatten.explode_resources(_bundles(spark, folder))
+
+
+def flatten_patients(spark: SparkSession, folder: str) -> DataFrame:
+    return flatten.flatten_patients(_bundles(spark, folder))
+
+
+def flatten_conditions(spark: SparkSession, folder: str) -> DataFrame:
+    return flatten.flatten_conditions(_bundles(spark, folder))
+
+
+def flatten_encounters(spark: SparkSession, folder: str) -> DataFrame:
+    return flatten.flatten_encounters(_bundles(spark, folder))
+
+
+def flatten_observations(spark: SparkSession, folder: str) -> DataFrame:
+    return flatten.flatten_observations(_bundles(spark, folder))
+
+
+def bundle_resource_type_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return bundle_ops.bundle_resource_type_counts(_bundles(spark, folder))
+
+
+def quarantine_bad_bundles(spark: SparkSession, folder: str) -> DataFrame:
+    """Bad lines with their reason; the full rows also go to a quarantine table."""
+    bad = bundle_ops.quarantine_bad_bundles(_bundles(spark, folder), keep_body=True)
+    path = fresh_dir(spark, "quarantine")
+    bad.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select("line_id", "source_file", "reason")
+
+
+def dedupe_resent_bundles(spark: SparkSession, folder: str) -> DataFrame:
+    return bundle_ops.dedupe_resent_bundles(_bundles(spark, folder))
+
+
+def upsert_patient_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Copy the patients table, merge the bundle batch into it, read it back."""
+    (patients,) = _t(spark, folder, "patients")
+    path = fresh_dir(spark, "patients")
+    patients.write.mode("overwrite").parquet(path)
+    return jobs.replace_patients(spark, path, _bundles(spark, folder))
+
+
+def bundle_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    root = fresh_dir(spark, "ingest")
+    return jobs.ingest_bundles(
+        _bundles(spark, folder), f"{root}/tables", quarantine_path=f"{root}/quarantine"
+    )
+
+
+def ehr_batch_run(spark: SparkSession, folder: str) -> DataFrame:
+    root = fresh_dir(spark, "batch")
+    return jobs.batch_run(spark, _bundles(spark, folder), root, REPORT_DATE)
+
+
+def quality_report_run(spark: SparkSession, folder: str) -> DataFrame:
+    report, _ = jobs.quality_report(spark, folder, fresh_dir(spark, "report"), REPORT_DATE)
+    return report
+
+
+def warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
+    configure(spark)
+    return jobs.load_and_describe(spark, _flat(spark, folder), fresh_dir(spark, "warehouse"))
+
+
+# An ad hoc question over the warehouse: A1c results and mean per cohort flag
+# and year, joining a view to a loaded table.
+SAMPLE_WAREHOUSE_SQL = """
+SELECT t.is_diabetic, substr(t.effective_date, 1, 4) AS year,
+       count(*) AS n_results, round(avg(t.a1c_value), 2) AS mean_a1c,
+       count(DISTINCT p.patient_id) AS n_patients
+FROM v_a1c_trend t
+JOIN patients p ON p.patient_id = t.patient_id
+GROUP BY t.is_diabetic, substr(t.effective_date, 1, 4)
+"""
+
+
+def warehouse_sql(spark: SparkSession, folder: str) -> DataFrame:
+    configure(spark)
+    location = fresh_dir(spark, "warehouse")
+    warehouse.load_warehouse(spark, _flat(spark, folder), location)
+    warehouse.create_views(spark)
+    return warehouse.warehouse_sql(spark, SAMPLE_WAREHOUSE_SQL)
+
+
+def analytics_run(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.run_analyses(_flat(spark, folder), fresh_dir(spark, "analytics"))
+
+
+def assemble_bundles(spark: SparkSession, folder: str) -> DataFrame:
+    lines = jobs.export_bundles(_flat(spark, folder), fresh_dir(spark, "bundles"))
+    return lines.select("patient_id", "bundle")
+
+
+def cluster_by_patient(spark: SparkSession, folder: str, buckets: int = 8) -> DataFrame:
+    prof = jobs.cluster_tables(spark, _flat(spark, folder), fresh_dir(spark, "clustered"), buckets)
+    return prof.select("table_name", "n_rows", "n_patient_ids")
