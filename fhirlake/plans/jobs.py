@@ -24,7 +24,21 @@ from fhirlake.sources.tables import read_tables, table_path, write_tables
 
 def read_bundle_lines(spark: SparkSession, path: str) -> DataFrame:
     """Bundle lines stored as Parquet, read with the declared line schema."""
-    return spark.read.schema(BUNDLE_LINES).parquet(path)
+    return spread(spark.read.schema(BUNDLE_LINES).parquet(path))
+
+
+def spread(lines: DataFrame) -> DataFrame:
+    """Spread lines over at least the cluster's default parallelism.
+
+    Parsing JSON is the expensive step and runs where the lines are.  A large
+    input already arrives in many file splits and is left alone; a few large
+    files (a single Parquet row group is one split) are redistributed
+    round-robin so every core parses a share.
+    """
+    target = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < target:
+        return lines.repartition(target)
+    return lines
 
 
 def read_ndjson_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -49,29 +63,40 @@ def ingest_bundles(
 ) -> DataFrame:
     """Flatten bundle lines into four Parquet tables under ``out_folder``.
 
-    Each line is parsed once: the parsed lines feed both the quarantine list
-    and the wide resource rows, which are persisted (memory, spilling to disk)
-    while the four tables are projected and written.  Malformed lines never
-    stop the job; they go to the quarantine table when a path is given.
-    Returns per table: rows written and lines that gave at least one row.
+    Each line is parsed once.  The parsed lines (the variant document, plus
+    the raw body only for unusable lines) are persisted, memory first and
+    spilling to disk; the quarantine table and the four flat tables are all
+    projected from them.  Malformed lines never stop the job; they go to the
+    quarantine table when a path is given.  Returns per table the rows
+    written and the number of lines that gave at least one row.
     """
     spark = bundles.sparkSession
-    lines = bundle_ops.annotate_lines(bundles)
-    if quarantine_path:
-        (
-            lines.where(F.col("reason").isNotNull())
-            .select("line_id", "source_file", "received_at", "reason", "body")
-            .write.mode("overwrite")
-            .parquet(quarantine_path)
+    lines = (
+        bundle_ops.annotate_lines(bundles)
+        .select(
+            "line_id",
+            "source_file",
+            "received_at",
+            "reason",
+            F.when(F.col("reason").isNull(), F.col("doc")).alias("doc"),
+            F.when(F.col("reason").isNotNull(), F.col("body")).alias("body"),
         )
-    res = entries(lines.where(F.col("reason").isNull()).select(
-        "line_id", "source_file", "received_at", "doc"
-    )).where(F.col("resource_type").isin(*RESOURCE_TABLES))
-    wide = wide_rows(res).persist(StorageLevel.MEMORY_AND_DISK)
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
     try:
+        if quarantine_path:
+            (
+                lines.where(F.col("reason").isNotNull())
+                .select("line_id", "source_file", "received_at", "reason", "body")
+                .write.mode("overwrite")
+                .parquet(quarantine_path)
+            )
+        res = entries(lines.where(F.col("reason").isNull())).where(
+            F.col("resource_type").isin(*RESOURCE_TABLES)
+        )
+        wide = wide_rows(res)
         write_tables(flatten_all(wide), out_folder)
-        used = wide.agg(F.count_distinct("line_id").alias("n_lines_used"))
-        used_n = used.select("n_lines_used").scalar()
+        used_n = wide.select(F.count_distinct("line_id")).scalar()
         written = read_tables(spark, out_folder)
         parts = [
             written[t].agg(F.count(F.lit(1)).alias("n_rows")).select(
@@ -84,7 +109,7 @@ def ingest_bundles(
             counts = counts.unionByName(p)
         return counts.select("table_name", "n_rows", used_n.alias("n_lines_used")).checkpoint()
     finally:
-        wide.unpersist()
+        lines.unpersist()
 
 
 def quality_report(
