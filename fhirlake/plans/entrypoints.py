@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fhirlake.operators import analytics, approx, flatten, quality, views
+from fhirlake.operators import analytics, approx, flatten, model, quality, views
 from fhirlake.operators import bundles as bundle_ops
 from fhirlake.plans import jobs
 from fhirlake.session import configure, fresh_dir
@@ -305,3 +305,7 @@ def assemble_bundles(spark: SparkSession, folder: str) -> DataFrame:
 def cluster_by_patient(spark: SparkSession, folder: str, buckets: int = 8) -> DataFrame:
     prof = jobs.cluster_tables(spark, _flat(spark, folder), fresh_dir(spark, "clustered"), buckets)
     return prof.select("table_name", "n_rows", "n_patient_ids")
+
+
+def diabetes_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    return model.diabetes_risk_scores(*_t(spark, folder, "patients", "conditions", "observations"))
