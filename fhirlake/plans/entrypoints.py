@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fhirlake.operators import analytics, approx, flatten, model, quality, views
+from fhirlake.operators import analytics, approx, cooccurrence, flatten, model, quality, views
 from fhirlake.operators import bundles as bundle_ops
 from fhirlake.plans import jobs
 from fhirlake.session import configure, fresh_dir
@@ -309,3 +309,7 @@ def cluster_by_patient(spark: SparkSession, folder: str, buckets: int = 8) -> Da
 
 def diabetes_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     return model.diabetes_risk_scores(*_t(spark, folder, "patients", "conditions", "observations"))
+
+
+def condition_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
+    return cooccurrence.condition_cooccurrence(*_t(spark, folder, "conditions"))
