@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from fhirlake.functions import (
     mean_half_up,
@@ -514,3 +515,36 @@ __all__ = [
     "postal_area_diabetes_rate",
     "utilization_threshold",
 ]
+
+
+def lab_unit_mix(observations: DataFrame) -> DataFrame:
+    """Results per lab code and unit, with each unit's share of the code.
+
+    Averages over a lab code are only meaningful in one unit; this shows where
+    a code is reported in several units or without one (null unit is a group).
+    """
+    per_unit = observations.groupBy("loinc_code", "unit").agg(
+        F.count(F.lit(1)).alias("n_results"),
+        F.count_distinct("patient_id").alias("n_patients"),
+    )
+    code = Window.partitionBy("loinc_code")
+    return per_unit.select(
+        "loinc_code",
+        "unit",
+        "n_results",
+        "n_patients",
+        F.count(F.lit(1)).over(code).alias("n_units"),
+        pct_half_up(F.col("n_results"), F.sum("n_results").over(code), 1).alias("share_pct"),
+    )
+
+
+def encounter_status_by_class(encounters: DataFrame) -> DataFrame:
+    """Encounters per class and status, and the share that did not take place.
+
+    Cancelled and entered-in-error encounters still count in the volume
+    analyses; this puts a number on them.
+    """
+    return encounters.groupBy("encounter_class", "status").agg(
+        F.count(F.lit(1)).alias("n_encounters"),
+        F.count_distinct("patient_id").alias("n_patients"),
+    )

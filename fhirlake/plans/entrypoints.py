@@ -313,3 +313,11 @@ def diabetes_risk_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def condition_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
     return cooccurrence.condition_cooccurrence(*_t(spark, folder, "conditions"))
+
+
+def lab_unit_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.lab_unit_mix(*_t(spark, folder, "observations"))
+
+
+def encounter_status_by_class(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.encounter_status_by_class(*_t(spark, folder, "encounters"))
