@@ -16,9 +16,15 @@ from fhirlake.operators import bundles as bundle_ops
 from fhirlake.plans import jobs
 from fhirlake.session import configure, fresh_dir
 from fhirlake.sources import warehouse
+from fhirlake.sources.report import write_report
 from fhirlake.sources.tables import read_table, read_tables, table_path
 
 
+# The date stamped on written reports; it is a parameter of the report, not a
+# column of any result.
+REPORT_DATE = "2025-04-01"
+
+
 def _t(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, folder, n) for n in names]
 
@@ -170,7 +176,10 @@ def dq_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dq_report(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.dq_report(_flat(spark, folder))
+    """The long report; its nested JSON document is written alongside."""
+    report = quality.dq_report(_flat(spark, folder)).checkpoint()
+    write_report(report, fresh_dir(spark, "report"), REPORT_DATE)
+    return report
 
 
 def dq_status_tally(spark: SparkSession, folder: str) -> DataFrame:
@@ -197,9 +206,6 @@ def out_of_range_labs(spark: SparkSession, folder: str) -> DataFrame:
 # --- bundle lines ----------------------------------------------------------
 
 
-# The date stamped on reports written by the jobs below; it is a parameter of
-# the report, not a column of any result.
-REPORT_DATE = "2025-04-01"
 
 
 def _bundles(spark: SparkSession, folder: str) -> DataFrame:

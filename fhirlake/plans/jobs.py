@@ -124,7 +124,9 @@ def quality_report(
     tables = read_tables(spark, folder)
     report = quality.dq_report(tables).checkpoint()
     write_report(report, report_path, generated_at)
-    return report, quality.dq_status_tally(report)
+    tally = quality.dq_status_tally(report)
+    tally.write.mode("overwrite").parquet(f"{report_path.rstrip('/')}_tally")
+    return report, tally
 
 
 def load_and_describe(
