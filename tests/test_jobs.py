@@ -83,3 +83,33 @@ def test_quality_job_reports_missing_table(spark, scratch):
         "MISSING_COLUMN"}
     assert set(read_tables(spark, f"{scratch}/tables")) == {"patients", "conditions", "observations"}
     assert {r.status for r in tally.collect()} == {"FAIL", "WARN", "PASS"}
+
+
+def test_export_round_trip_on_given_tables(spark, scratch):
+    """Flattening exported bundles gives back the exported rows (clean dates)."""
+    import os
+
+    from pyspark.sql import functions as F
+
+    from fhirlake.functions import date_prefix
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    t = read_tables(spark, folder)
+    write_bundles(assemble_bundles(*t.values()), f"{scratch}/b")
+    lines = jobs.read_ndjson_lines(spark, f"{scratch}/b")
+    ids = t["patients"].select("patient_id").distinct()
+    cases = {
+        "patients": (FL.flatten_patients, None),
+        "conditions": (FL.flatten_conditions, "onset_date"),
+        "encounters": (FL.flatten_encounters, "encounter_start"),
+        "observations": (FL.flatten_observations, "effective_date"),
+    }
+    for name, (flatten, date_col) in cases.items():
+        expected = t[name].join(ids, "patient_id", "left_semi")
+        got = flatten(lines)
+        if date_col:
+            # flattening keeps ten characters of a date and turns '' into null
+            expected = expected.withColumn(date_col, date_prefix(F.col(date_col)))
+        exp_rows = sorted(tuple(str(v) for v in r) for r in expected.select(*got.columns).collect())
+        got_rows = sorted(tuple(str(v) for v in r) for r in got.collect())
+        assert got_rows == exp_rows, name
