@@ -19,7 +19,7 @@ from fhirlake.operators.flatten import RESOURCE_TABLES, wide_rows, entries, flat
 from fhirlake.sources import warehouse
 from fhirlake.sources.report import write_report
 from fhirlake.sources.schemas import BUNDLE_LINES, FLAT_TABLES
-from fhirlake.sources.tables import read_tables, table_path, write_tables
+from fhirlake.sources.tables import read_tables, write_tables
 
 
 def read_bundle_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -107,6 +107,7 @@ def ingest_bundles(
         counts = parts[0]
         for p in parts[1:]:
             counts = counts.unionByName(p)
+        # Evaluated now, while the parsed lines are still cached.
         return counts.select("table_name", "n_rows", used_n.alias("n_lines_used")).checkpoint()
     finally:
         lines.unpersist()
@@ -194,12 +195,14 @@ def batch_run(
 
 
 def export_bundles(tables: Mapping[str, DataFrame], folder: str) -> DataFrame:
-    """Write one NDJSON bundle line per patient; return the written lines."""
-    spark = next(iter(tables.values())).sparkSession
+    """Write one NDJSON bundle line per patient (per part); return the lines.
+
+    The returned DataFrame is the export's plan, not a second copy of it: it
+    is recomputed if used, instead of storing the whole export twice.
+    """
     lines = assemble_bundles(*(tables[n] for n in FLAT_TABLES))
-    staged = lines.checkpoint()
-    write_bundles(staged, folder)
-    return staged
+    write_bundles(lines, folder)
+    return lines
 
 
 def replace_patients(
@@ -252,5 +255,5 @@ __all__ = [
     "read_ndjson_lines",
     "replace_patients",
     "run_analyses",
-    "table_path",
+    "spread",
 ]
