@@ -112,21 +112,35 @@ COMPLETENESS_DDL = (
 )
 
 
-def _null_counts(df: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
-    """One pass over a table: its row count and the null count of each column."""
-    present = [c for c in columns if c in df.columns]
-    aggs = [F.count(F.lit(1)).alias("n_rows")] + [
-        F.count_if(_is_missing(df, c)).alias(f"null_{i}") for i, c in enumerate(present)
-    ]
-    stats = df.agg(*aggs)
+def table_stats(
+    tables: Tables, targets: Mapping[str, Sequence[str]] = COMPLETENESS_TARGETS
+) -> dict[str, DataFrame]:
+    """One aggregate per present table: its rows and each target column's nulls.
+
+    The row-count and completeness sections both read these, so a report
+    scans each table once for the two of them.
+    """
+    out = {}
+    for table, df in tables.items():
+        present = [c for c in targets.get(table, ()) if c in df.columns]
+        aggs = [F.count(F.lit(1)).alias("n_rows")] + [
+            F.count_if(_is_missing(df, c)).alias(f"null_{c}") for c in present
+        ]
+        out[table] = df.agg(*aggs)
+    return out
+
+
+def _null_counts(stats: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
+    """Long form of one table's statistics: a row per target column."""
+    present = [c for c in columns if f"null_{c}" in stats.columns]
     entries = [
         F.struct(
             F.lit(table).alias("table_name"),
             F.lit(c).alias("column_name"),
             F.col("n_rows"),
-            F.col(f"null_{i}").alias("null_count"),
+            F.col(f"null_{c}").alias("null_count"),
         )
-        for i, c in enumerate(present)
+        for c in present
     ]
     if not entries:
         return stats.select(F.lit(table).alias("table_name"), "n_rows").limit(0)
@@ -134,7 +148,9 @@ def _null_counts(df: DataFrame, table: str, columns: Sequence[str]) -> DataFrame
 
 
 def dq_completeness(
-    tables: Tables, targets: Mapping[str, Sequence[str]] = COMPLETENESS_TARGETS
+    tables: Tables,
+    targets: Mapping[str, Sequence[str]] = COMPLETENESS_TARGETS,
+    stats: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Null share of each required column, graded PASS/WARN/FAIL.
 
@@ -142,6 +158,7 @@ def dq_completeness(
     column gives ``MISSING_COLUMN`` with null metrics.
     """
     spark = _spark(tables)
+    stats = stats if stats is not None else table_stats(tables, targets)
     parts: list[DataFrame] = []
     missing: list[tuple] = []
     for table, columns in targets.items():
@@ -150,7 +167,7 @@ def dq_completeness(
             if df is None or c not in df.columns:
                 missing.append((table, c, None, None, None, MISSING))
         if df is not None and any(c in df.columns for c in columns):
-            counts = _null_counts(df, table, columns)
+            counts = _null_counts(stats[table], table, columns)
             pct = pct_half_up(F.col("null_count"), F.greatest(F.col("n_rows"), F.lit(1)), 2)
             parts.append(
                 counts.select(
@@ -350,15 +367,16 @@ def dq_duplicate_keys(tables: Tables, keys: Mapping[str, str] = PRIMARY_KEYS) ->
     return _union(parts, spark, DUPLICATES_DDL)
 
 
-def dq_row_counts(tables: Tables, names: Sequence[str] = FLAT_TABLES) -> DataFrame:
+def dq_row_counts(
+    tables: Tables,
+    names: Sequence[str] = FLAT_TABLES,
+    stats: Mapping[str, DataFrame] | None = None,
+) -> DataFrame:
     """Rows of every present flat table."""
     spark = _spark(tables)
+    stats = stats if stats is not None else table_stats(tables)
     parts = [
-        tables[n].agg(F.count(F.lit(1)).alias("n_rows")).select(
-            F.lit(n).alias("table_name"), "n_rows"
-        )
-        for n in names
-        if n in tables
+        stats[n].select(F.lit(n).alias("table_name"), "n_rows") for n in names if n in tables
     ]
     return _union(parts, spark, "table_name string, n_rows bigint")
 
@@ -387,8 +405,9 @@ def _section(df: DataFrame, section: str, **cols: Column) -> DataFrame:
 
 def dq_report(tables: Tables) -> DataFrame:
     """Row counts and the four checks as one long table, one row per result."""
-    rc = dq_row_counts(tables)
-    comp = dq_completeness(tables)
+    stats = table_stats(tables)
+    rc = dq_row_counts(tables, stats=stats)
+    comp = dq_completeness(tables, stats=stats)
     ri = dq_referential_integrity(tables)
     vr = dq_value_ranges(tables)
     dk = dq_duplicate_keys(tables)
