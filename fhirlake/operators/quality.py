@@ -102,6 +102,11 @@ def _is_missing(df: DataFrame, column: str) -> Column:
     return c.isNull()
 
 
+def exact_pct(bad: Column, rows: Column) -> Column:
+    """Unrounded percentage, for grading in strict mode."""
+    return bad.cast("double") * F.lit(100.0) / F.greatest(rows, F.lit(1)).cast("double")
+
+
 def _literal_rows(spark: SparkSession, rows: list[tuple], ddl: str) -> DataFrame:
     return spark.createDataFrame(rows, ddl)
 
@@ -151,11 +156,13 @@ def dq_completeness(
     tables: Tables,
     targets: Mapping[str, Sequence[str]] = COMPLETENESS_TARGETS,
     stats: Mapping[str, DataFrame] | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Null share of each required column, graded PASS/WARN/FAIL.
 
     A NaN value counts as null; an empty string does not.  An absent table or
-    column gives ``MISSING_COLUMN`` with null metrics.
+    column gives ``MISSING_COLUMN`` with null metrics.  ``strict=True``
+    grades the unrounded share instead of the rounded one.
     """
     spark = _spark(tables)
     stats = stats if stats is not None else table_stats(tables, targets)
@@ -176,7 +183,9 @@ def dq_completeness(
                     "n_rows",
                     "null_count",
                     pct.alias("null_pct"),
-                    grade_completeness(pct).alias("status"),
+                    grade_completeness(
+                        exact_pct(F.col("null_count"), F.col("n_rows")) if strict else pct
+                    ).alias("status"),
                 )
             )
     if missing:
@@ -233,9 +242,12 @@ INTEGRITY_DDL = (
 
 
 def dq_referential_integrity(
-    tables: Tables, rules: Sequence[LinkRule] = PATIENT_LINKS
+    tables: Tables, rules: Sequence[LinkRule] = PATIENT_LINKS, strict: bool = False
 ) -> DataFrame:
-    """Orphan rows of each child table, graded PASS (0), WARN (<1 %) or FAIL."""
+    """Orphan rows of each child table, graded PASS (0), WARN (<1 %) or FAIL.
+
+    ``strict=True`` grades the unrounded share, so one orphan never passes.
+    """
     spark = _spark(tables)
     parts: list[DataFrame] = []
     missing: list[tuple] = []
@@ -255,7 +267,9 @@ def dq_referential_integrity(
                 "n_rows",
                 "orphan_records",
                 pct.alias("orphan_pct"),
-                grade_orphans(pct).alias("status"),
+                grade_orphans(
+                    exact_pct(F.col("orphan_records"), F.col("n_rows")) if strict else pct
+                ).alias("status"),
             )
         )
     if missing:
@@ -274,7 +288,12 @@ def dq_encounter_links(tables: Tables, rule: LinkRule = ENCOUNTER_LINK) -> DataF
     )
 
 
-def _rule_match(rule: RangeRule) -> Column:
+def _rule_match(rule: RangeRule, match: str = "contains") -> Column:
+    """Rows a rule covers: display containing the lab name (any case), or equal to it."""
+    if match == "exact":
+        return F.col("lab_display") == rule.lab
+    if match != "contains":
+        raise ValueError(f"match must be 'contains' or 'exact', not {match!r}")
     return F.lower(F.col("lab_display")).contains(rule.lab.lower())
 
 
@@ -289,13 +308,20 @@ RANGES_DDL = (
 )
 
 
-def dq_value_ranges(tables: Tables, rules: Sequence[RangeRule] = RANGE_RULES) -> DataFrame:
+def dq_value_ranges(
+    tables: Tables,
+    rules: Sequence[RangeRule] = RANGE_RULES,
+    match: str = "contains",
+    strict: bool = False,
+) -> DataFrame:
     """Share of lab results outside each plausible range.
 
     A row falls under every rule whose name its display contains, ignoring
     case, so ``Hemoglobin`` also checks A1c rows.  Null and NaN values count
     as checked but never out of range; units are ignored.  Rules matching no
-    row give no row.  All rules are evaluated in one pass.
+    row give no row.  All rules are evaluated in one pass.  ``match="exact"``
+    makes a rule cover only displays equal to its name; ``strict=True``
+    grades the unrounded share.
     """
     spark = _spark(tables)
     obs = tables.get("observations")
@@ -304,9 +330,9 @@ def dq_value_ranges(tables: Tables, rules: Sequence[RangeRule] = RANGE_RULES) ->
     has_value = "value" in obs.columns
     aggs = []
     for i, r in enumerate(rules):
-        aggs.append(F.count_if(_rule_match(r)).alias(f"n_{i}"))
+        aggs.append(F.count_if(_rule_match(r, match)).alias(f"n_{i}"))
         if has_value:
-            aggs.append(F.count_if(_rule_match(r) & _out_of_range(r)).alias(f"o_{i}"))
+            aggs.append(F.count_if(_rule_match(r, match) & _out_of_range(r)).alias(f"o_{i}"))
     stats = obs.agg(*aggs)
     entries = [
         F.struct(
@@ -319,7 +345,8 @@ def dq_value_ranges(tables: Tables, rules: Sequence[RangeRule] = RANGE_RULES) ->
     ]
     long_form = stats.select(F.inline(F.array(*entries))).where(F.col("n_checked") > 0)
     pct = pct_half_up(F.col("out_of_range"), F.col("n_checked"), 2)
-    status = grade_ranges(pct) if has_value else F.lit(MISSING)
+    graded = exact_pct(F.col("out_of_range"), F.col("n_checked")) if strict else pct
+    status = grade_ranges(graded) if has_value else F.lit(MISSING)
     return long_form.select(
         "lab",
         "expected_range",
@@ -467,10 +494,14 @@ TALLY_SECTIONS = ("referential_integrity", "value_ranges", "duplicate_keys")
 
 
 def dq_status_tally(
-    report: DataFrame, sections: Sequence[str] = TALLY_SECTIONS
+    report: DataFrame, sections: Sequence[str] = TALLY_SECTIONS, include_completeness: bool = False
 ) -> DataFrame:
-    """FAIL, WARN and PASS counts over the tallied report sections (3 rows)."""
-    graded = report.where(F.col("section").isin(*sections))
+    """FAIL, WARN and PASS counts over the tallied report sections (3 rows).
+
+    ``include_completeness=True`` also counts the completeness grades.
+    """
+    chosen = list(sections) + (["completeness"] if include_completeness else [])
+    graded = report.where(F.col("section").isin(*chosen))
     stats = graded.agg(
         *[F.count_if(F.col("status") == s).alias(s) for s in ("FAIL", "WARN", "PASS")]
     )

@@ -58,8 +58,29 @@ def read_ndjson_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_bundle_files(spark: SparkSession, path: str) -> DataFrame:
+    """One bundle per file (pretty-printed JSON), as bundle lines.
+
+    The whole file is the body; ``source_file`` and ``received_at`` come
+    from the file, ``line_id`` is a hash of its path.
+    """
+    raw = spark.read.text(path, wholetext=True).select(
+        F.col("value").alias("body"),
+        F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+    )
+    return raw.select(F.xxhash64("source_file").alias("line_id"), "source_file", "received_at", "body")
+
+
+class MalformedLineError(ValueError):
+    """A strict ingest met a line that is not one JSON object."""
+
+
 def ingest_bundles(
-    bundles: DataFrame, out_folder: str, quarantine_path: str | None = None
+    bundles: DataFrame,
+    out_folder: str,
+    quarantine_path: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Flatten bundle lines into four Parquet tables under ``out_folder``.
 
@@ -67,8 +88,10 @@ def ingest_bundles(
     the raw body only for unusable lines) are persisted, memory first and
     spilling to disk; the quarantine table and the four flat tables are all
     projected from them.  Malformed lines never stop the job; they go to the
-    quarantine table when a path is given.  Returns per table the rows
-    written and the number of lines that gave at least one row.
+    quarantine table when a path is given.  ``strict=True`` instead stops
+    before writing anything when a line is malformed (blank lines are still
+    skipped).  Returns per table the rows written and the number of lines
+    that gave at least one row.
     """
     spark = bundles.sparkSession
     lines = (
@@ -84,6 +107,11 @@ def ingest_bundles(
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     try:
+        if strict:
+            bad = lines.where(F.col("reason") == bundle_ops.MALFORMED).select("line_id").limit(1)
+            first = bad.collect()
+            if first:
+                raise MalformedLineError(f"line {first[0].line_id} is not a JSON object")
         if quarantine_path:
             (
                 lines.where(F.col("reason").isNotNull())
@@ -251,6 +279,8 @@ __all__ = [
     "ingest_bundles",
     "load_and_describe",
     "quality_report",
+    "MalformedLineError",
+    "read_bundle_files",
     "read_bundle_lines",
     "read_ndjson_lines",
     "replace_patients",

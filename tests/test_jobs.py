@@ -113,3 +113,25 @@ def test_export_round_trip_on_given_tables(spark, scratch):
         exp_rows = sorted(tuple(str(v) for v in r) for r in expected.select(*got.columns).collect())
         got_rows = sorted(tuple(str(v) for v in r) for r in got.collect())
         assert got_rows == exp_rows, name
+
+
+def test_pretty_printed_bundle_files(spark, scratch):
+    import json
+    import os
+
+    os.makedirs(f"{scratch}/files")
+    for pid in ("p1", "p2"):
+        with open(f"{scratch}/files/{pid}.json", "w") as f:
+            json.dump(minimal_bundle(pid), f, indent=2)
+    lines = jobs.read_bundle_files(spark, f"{scratch}/files")
+    assert sorted(r.patient_id for r in FL.flatten_patients(lines).collect()) == ["p1", "p2"]
+
+
+def test_strict_ingest_stops_on_malformed_line(spark, scratch):
+    from test_flatten import lines_df
+
+    lines = lines_df(spark, [minimal_bundle("p1"), "", "{oops"])
+    with pytest.raises(jobs.MalformedLineError):
+        jobs.ingest_bundles(lines, f"{scratch}/t", strict=True)
+    ok = lines_df(spark, [minimal_bundle("p1"), ""])
+    assert jobs.ingest_bundles(ok, f"{scratch}/t2", strict=True).count() == 4
