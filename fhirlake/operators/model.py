@@ -97,9 +97,14 @@ def diabetes_risk_scores(
     members = diabetes_cohort(conditions).where(F.col("patient_id").isNotNull()).select(
         "patient_id", F.lit(1.0).alias("_m")
     )
-    labelled = feats.join(members, "patient_id", "left").withColumn(
-        "label", F.coalesce(F.col("_m"), F.lit(0.0))
-    ).drop("_m")
+    # One row per patient; stored once in the checkpoint folder so that the
+    # many passes of fitting read it instead of re-aggregating observations.
+    labelled = (
+        feats.join(members, "patient_id", "left")
+        .withColumn("label", F.coalesce(F.col("_m"), F.lit(0.0)))
+        .drop("_m")
+        .checkpoint()
+    )
     imputed = [f"{n}_f" for n in names]
     pipeline = Pipeline(
         stages=[

@@ -279,11 +279,11 @@ def warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.load_and_describe(spark, _flat(spark, folder), fresh_dir(spark, "warehouse"))
 
 
-# An ad hoc question over the warehouse: A1c results and mean per cohort flag
-# and year, joining a view to a loaded table.
+# An ad hoc question over the warehouse: A1c results per cohort flag and year,
+# joining a view to a loaded table.
 SAMPLE_WAREHOUSE_SQL = """
 SELECT t.is_diabetic, substr(t.effective_date, 1, 4) AS year,
-       count(*) AS n_results, round(avg(t.a1c_value), 2) AS mean_a1c,
+       count(*) AS n_results, min(t.a1c_value) AS lowest_a1c, max(t.a1c_value) AS highest_a1c,
        count(DISTINCT p.patient_id) AS n_patients
 FROM v_a1c_trend t
 JOIN patients p ON p.patient_id = t.patient_id
