@@ -7,6 +7,7 @@ A table set lives in one folder, one Parquet dataset per table named
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,10 +56,19 @@ def read_tables(
 
 
 def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, str]:
-    """Overwrite one Parquet dataset per table; returns the paths written."""
-    paths = {}
-    for name, df in tables.items():
-        path = table_path(folder, name)
-        df.write.mode("overwrite").parquet(path)
-        paths[name] = path
+    """Overwrite one Parquet dataset per table; returns the paths written.
+
+    The writes are independent jobs, submitted together from driver threads
+    so that small tables do not wait for large ones to finish.
+    """
+    paths = {name: table_path(folder, name) for name in tables}
+    if not tables:
+        return paths
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        jobs = [
+            pool.submit(df.write.mode("overwrite").parquet, paths[name])
+            for name, df in tables.items()
+        ]
+        for job in jobs:
+            job.result()
     return paths
