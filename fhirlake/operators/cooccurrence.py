@@ -18,13 +18,19 @@ not by the size of the data.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The task-side functions below travel to executors by value, so executors
+# need numpy and pandas but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 PAIR_SCHEMA = "display_a string, display_b string, n_patients long"
 
 # Largest dense incidence block (patients x displays) built at once in a task.
