@@ -548,3 +548,16 @@ def encounter_status_by_class(encounters: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_encounters"),
         F.count_distinct("patient_id").alias("n_patients"),
     )
+
+
+def observation_status_by_code(observations: DataFrame) -> DataFrame:
+    """Lab results per code and status, with how many carry a value.
+
+    Preliminary, cancelled and entered-in-error results still feed the lab
+    averages; this shows how many there are per lab.
+    """
+    v = F.col("value")
+    return observations.groupBy("loinc_code", "status").agg(
+        F.count(F.lit(1)).alias("n_results"),
+        F.count_if(v.isNotNull() & ~F.isnan(v)).alias("n_valued"),
+    )

@@ -327,3 +327,7 @@ def lab_unit_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def encounter_status_by_class(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.encounter_status_by_class(*_t(spark, folder, "encounters"))
+
+
+def observation_status_by_code(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.observation_status_by_code(*_t(spark, folder, "observations"))

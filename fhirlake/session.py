@@ -18,6 +18,23 @@ JOB_CONF = {
 }
 
 
+def sized_conf(input_bytes: int, partition_bytes: int = 256 * 1024**2) -> dict[str, str]:
+    """Partition settings for an input of ``input_bytes`` on a cluster.
+
+    Scans split files into ``partition_bytes`` pieces; shuffles start with
+    about one partition per ``partition_bytes`` of input (at least 200), and
+    adaptive execution merges the small ones back toward that size.
+    """
+    n = max(200, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(n),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(n),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
+    }
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply ``JOB_CONF`` to a running session."""
     for k, v in JOB_CONF.items():
