@@ -37,12 +37,22 @@ def get(v: Column | str, path: str, type_: str = "string") -> Column:
     return F.try_variant_get(col, path, type_)
 
 
+def allow_duplicate_keys(df: DataFrame) -> DataFrame:
+    """Make JSON parsing keep the last value of a repeated key.
+
+    Without this setting a line with a repeated key would not parse at all;
+    it is read when the parse expression is planned, so it is set first.
+    """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return df
+
+
 def parse_lines(bundles: DataFrame) -> DataFrame:
     """Bundle lines with their body parsed once into a variant ``doc``.
 
     ``doc`` is null for blank or malformed lines.
     """
-    return bundles.select(
+    return allow_duplicate_keys(bundles).select(
         "line_id", "source_file", "received_at", F.try_parse_json("body").alias("doc")
     )
 

@@ -31,6 +31,7 @@ from fhirlake.functions import pct_half_up
 from fhirlake.operators import bundles as bundle_ops
 from fhirlake.operators.flatten import (
     RESOURCE_TABLES,
+    allow_duplicate_keys,
     entries,
     flatten_all,
     flatten_wide,
@@ -165,12 +166,18 @@ def _observation_stats(doc: Column) -> tuple[Column, Column]:
     return F.coalesce(F.size(obs), F.lit(0)), F.coalesce(F.size(no_value), F.lit(0))
 
 
+def utc_day(ts: Column) -> Column:
+    """UTC calendar date of a time stamp as 'YYYY-MM-DD', whatever the session zone."""
+    days = F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int")
+    return F.date_format(F.date_add(F.lit("1970-01-01").cast("date"), days), "yyyy-MM-dd")
+
+
 def line_quality(stream: DataFrame) -> DataFrame:
     """Streaming per arrival day: lines, unusable lines, labs, labs without value."""
     lines = bundle_ops.annotate_lines(stream)
     n_obs, n_null = _observation_stats(F.col("doc"))
     per_line = lines.select(
-        F.date_format("received_at", "yyyy-MM-dd").alias("arrival_day"),
+        utc_day(F.col("received_at")).alias("arrival_day"),
         F.col("reason").isNotNull().cast("long").alias("bad"),
         n_obs.cast("long").alias("n_obs"),
         n_null.cast("long").alias("n_null"),
@@ -208,7 +215,8 @@ def late_lines(stream: DataFrame, max_lag_hours: float = 24.0) -> DataFrame:
     stamp = get(F.try_parse_json("body"), "$.meta.lastUpdated")
     lag = (F.unix_micros("received_at") - F.unix_micros("event_time")) / F.lit(3_600_000_000.0)
     return (
-        stream.select("line_id", "source_file", "received_at", stamp.alias("stamp"))
+        allow_duplicate_keys(stream)
+        .select("line_id", "source_file", "received_at", stamp.alias("stamp"))
         .where(F.col("stamp").rlike(ZONED_TIMESTAMP))
         .withColumn("event_time", F.try_to_timestamp(F.col("stamp")))
         .select("line_id", "source_file", "event_time", lag.alias("lag_hours"))
