@@ -308,8 +308,14 @@ def assemble_bundles(spark: SparkSession, folder: str) -> DataFrame:
     return lines.select("patient_id", "bundle")
 
 
+# Catalog database of the patient-bucketed layout, apart from the warehouse's.
+CLUSTERED_DATABASE = "clustered_by_patient"
+
+
 def cluster_by_patient(spark: SparkSession, folder: str, buckets: int = 8) -> DataFrame:
-    prof = jobs.cluster_tables(spark, _flat(spark, folder), fresh_dir(spark, "clustered"), buckets)
+    prof = jobs.cluster_tables(
+        spark, _flat(spark, folder), fresh_dir(spark, "clustered"), buckets, CLUSTERED_DATABASE
+    )
     return prof.select("table_name", "n_rows", "n_patient_ids")
 
 
