@@ -19,7 +19,7 @@ from fhirlake.operators.flatten import RESOURCE_TABLES, wide_rows, entries, flat
 from fhirlake.sources import warehouse
 from fhirlake.sources.report import write_report
 from fhirlake.sources.schemas import BUNDLE_LINES, FLAT_TABLES
-from fhirlake.sources.tables import read_tables, write_tables
+from fhirlake.sources.tables import read_tables, union_all, write_tables
 
 
 def read_bundle_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -132,9 +132,7 @@ def ingest_bundles(
             )
             for t in FLAT_TABLES
         ]
-        counts = parts[0]
-        for p in parts[1:]:
-            counts = counts.unionByName(p)
+        counts = union_all(parts)
         # Evaluated now, while the parsed lines are still cached.
         return counts.select("table_name", "n_rows", used_n.alias("n_lines_used")).checkpoint()
     finally:
@@ -193,10 +191,7 @@ def run_analyses(tables: Mapping[str, DataFrame], out_folder: str) -> DataFrame:
         df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(n).alias("analysis"), "n_rows")
         for n, df in written.items()
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(parts)
 
 
 def batch_run(
@@ -265,10 +260,7 @@ def cluster_tables(
             F.col("n_patient_ids").alias("src_ids"),
         )
         parts.append(stored.join(source, "table_name"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(parts)
 
 
 __all__ = [

@@ -8,12 +8,21 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fhirlake.sources.schemas import FLAT_TABLES
 
 
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """Union of DataFrames with the same columns, matched by name."""
+    parts = list(parts)
+    if not parts:
+        raise ValueError("nothing to union")
+    return reduce(DataFrame.unionByName, parts)
+
+
 def table_path(folder: str, name: str) -> str:
     """Location of one table dataset inside a table-set folder."""
     return f"{folder.rstrip('/')}/{name}.parquet"

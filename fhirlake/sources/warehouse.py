@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from fhirlake.operators import views
 from fhirlake.sources.schemas import FLAT_SCHEMAS, FLAT_TABLES, conform
+from fhirlake.sources.tables import union_all
 
 VIEW_NAMES = ("v_patient_summary", "v_diabetes_cohort", "v_a1c_trend")
 
@@ -86,10 +87,7 @@ def warehouse_objects(spark: SparkSession, database: str | None = None) -> DataF
         parts.append(spark.table(name).agg(F.count(F.lit(1)).alias("n_rows")).select(
             F.lit(name).alias("object_name"), F.lit("view").alias("kind"), "n_rows"
         ))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(parts)
 
 
 def warehouse_sql(spark: SparkSession, sql: str, database: str | None = None) -> DataFrame:

@@ -40,6 +40,7 @@ from fhirlake.operators.flatten import (
     wide_rows,
 )
 from fhirlake.sources.schemas import BUNDLE_LINES, FLAT_TABLES, PATIENTS
+from fhirlake.sources.tables import union_all
 
 BATCH_COL = "batch_id"
 
@@ -109,10 +110,7 @@ def ingested_counts(spark: SparkSession, out_root: str) -> DataFrame:
         )
         for t in FLAT_TABLES
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(parts)
 
 
 # --- running aggregates ------------------------------------------------------
