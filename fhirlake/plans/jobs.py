@@ -7,6 +7,7 @@ the same input leaves the same result.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark import StorageLevel
@@ -242,6 +243,25 @@ def replace_patients(
     return spark.read.parquet(patients_path)
 
 
+def replace_patients_table(
+    spark: SparkSession, table: str, bundles: DataFrame, location_root: str
+) -> str:
+    """Merge a batch into a catalog patients table by switching its location.
+
+    The merged table is written to a new folder under ``location_root`` and
+    the table is then pointed at it in one catalog step, so readers see the
+    old table or the new one, never a partial write, and a job that dies
+    half-way leaves the old table intact.  Earlier folders are kept.
+    Returns the new location.
+    """
+    merged = bundle_ops.upsert_patient_batch(spark.table(table), bundles)
+    location = f"{location_root.rstrip('/')}/patients-{uuid.uuid4().hex[:12]}"
+    merged.write.mode("errorifexists").parquet(location)
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+    spark.catalog.refreshTable(table)
+    return location
+
+
 def cluster_tables(
     spark: SparkSession,
     tables: Mapping[str, DataFrame],
@@ -276,6 +296,7 @@ __all__ = [
     "read_bundle_lines",
     "read_ndjson_lines",
     "replace_patients",
+    "replace_patients_table",
     "run_analyses",
     "spread",
 ]

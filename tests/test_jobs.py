@@ -135,3 +135,21 @@ def test_strict_ingest_stops_on_malformed_line(spark, scratch):
         jobs.ingest_bundles(lines, f"{scratch}/t", strict=True)
     ok = lines_df(spark, [minimal_bundle("p1"), ""])
     assert jobs.ingest_bundles(ok, f"{scratch}/t2", strict=True).count() == 4
+
+
+def test_catalog_upsert_switches_location(spark, scratch):
+    from test_flatten import lines_df
+
+    from fhirlake.sources.schemas import PATIENTS
+
+    base = spark.createDataFrame([("p1", "male", None, None, None), ("p9", None, None, None, None)], PATIENTS)
+    base.write.mode("overwrite").option("path", f"{scratch}/p0").saveAsTable("upsert_test_patients")
+    batch = lines_df(spark, [minimal_bundle("p1")])
+    first = jobs.replace_patients_table(spark, "upsert_test_patients", batch, f"{scratch}/versions")
+    rows = sorted((r.patient_id, r.gender) for r in spark.table("upsert_test_patients").collect())
+    assert rows == [("p1", "female"), ("p9", None)]
+    second = jobs.replace_patients_table(spark, "upsert_test_patients", batch, f"{scratch}/versions")
+    assert second != first
+    assert sorted((r.patient_id, r.gender) for r in spark.table("upsert_test_patients").collect()) == rows
+    # the earlier version is still readable where it was written
+    assert spark.read.parquet(first).count() == 2
