@@ -10,6 +10,7 @@ definition.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,19 +41,21 @@ def load_warehouse(
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location.rstrip('/')}/_db'"
         )
-    names = {}
-    for name in FLAT_TABLES:
-        if name not in tables:
-            continue
-        target = qualified(database, name)
+    names = {name: qualified(database, name) for name in FLAT_TABLES if name in tables}
+
+    def load(name: str) -> None:
         (
             conform(tables[name], FLAT_SCHEMAS[name])
             .write.mode("overwrite")
             .format("parquet")
             .option("path", f"{location.rstrip('/')}/{name}")
-            .saveAsTable(target)
+            .saveAsTable(names[name])
         )
-        names[name] = target
+
+    # The loads are independent jobs; they are submitted together.
+    with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
+        for done in [pool.submit(load, name) for name in names]:
+            done.result()
     return names
 
 
