@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fhirlake.operators.views import dedupe_patients, diabetes_cohort
+from fhirlake.session import checkpointed
 
 # Lab codes used as features: A1c, glucose, fasting glucose, creatinine,
 # hemoglobin, BUN, cholesterol, systolic blood pressure, body weight.
@@ -99,11 +100,10 @@ def diabetes_risk_scores(
     )
     # One row per patient; stored once in the checkpoint folder so that the
     # many passes of fitting read it instead of re-aggregating observations.
-    labelled = (
+    labelled = checkpointed(
         feats.join(members, "patient_id", "left")
         .withColumn("label", F.coalesce(F.col("_m"), F.lit(0.0)))
         .drop("_m")
-        .checkpoint()
     )
     imputed = [f"{n}_f" for n in names]
     pipeline = Pipeline(

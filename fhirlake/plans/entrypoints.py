@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fhirlake.operators import analytics, approx, cooccurrence, flatten, model, quality, views
 from fhirlake.operators import bundles as bundle_ops
 from fhirlake.plans import jobs
-from fhirlake.session import configure, fresh_dir
+from fhirlake.session import checkpointed, configure, fresh_dir
 from fhirlake.sources import warehouse
 from fhirlake.sources.report import write_report
 from fhirlake.sources.tables import read_table, read_tables, table_path
@@ -177,7 +177,7 @@ def dq_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def dq_report(spark: SparkSession, folder: str) -> DataFrame:
     """The long report; its nested JSON document is written alongside."""
-    report = quality.dq_report(_flat(spark, folder)).checkpoint()
+    report = checkpointed(quality.dq_report(_flat(spark, folder)))
     write_report(report, fresh_dir(spark, "report"), REPORT_DATE)
     return report
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from fhirlake.operators import analytics, bundles as bundle_ops, quality
 from fhirlake.operators.assemble import assemble_bundles, write_bundles
 from fhirlake.operators.flatten import RESOURCE_TABLES, wide_rows, entries, flatten_all
+from fhirlake.session import checkpointed
 from fhirlake.sources import warehouse
 from fhirlake.sources.report import write_report
 from fhirlake.sources.schemas import BUNDLE_LINES, FLAT_TABLES
@@ -135,7 +136,7 @@ def ingest_bundles(
         ]
         counts = union_all(parts)
         # Evaluated now, while the parsed lines are still cached.
-        return counts.select("table_name", "n_rows", used_n.alias("n_lines_used")).checkpoint()
+        return checkpointed(counts.select("table_name", "n_rows", used_n.alias("n_lines_used")))
     finally:
         lines.unpersist()
 
@@ -150,7 +151,7 @@ def quality_report(
     returned with its FAIL / WARN / PASS tally.
     """
     tables = read_tables(spark, folder)
-    report = quality.dq_report(tables).checkpoint()
+    report = checkpointed(quality.dq_report(tables))
     write_report(report, report_path, generated_at)
     tally = quality.dq_status_tally(report)
     tally.write.mode("overwrite").parquet(f"{report_path.rstrip('/')}_tally")
@@ -238,7 +239,7 @@ def replace_patients(
     stored table, so the same path can then be overwritten safely.
     """
     current = spark.read.parquet(patients_path)
-    merged = bundle_ops.upsert_patient_batch(current, bundles).checkpoint()
+    merged = checkpointed(bundle_ops.upsert_patient_batch(current, bundles))
     merged.write.mode("overwrite").parquet(patients_path)
     return spark.read.parquet(patients_path)
 

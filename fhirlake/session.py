@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on.  Duplicate JSON keys keep their last value, as
 # in common JSON parsers; time stamps are shown in UTC; adaptive execution
@@ -68,6 +68,16 @@ def work_dir(spark: SparkSession) -> str:
     return current.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and stored in the shared checkpoint folder.
+
+    Cuts the lineage, so later steps (and retried tasks) read the stored
+    rows rather than recomputing or re-reading a table being replaced.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the work folder for one run's output."""
     import uuid
