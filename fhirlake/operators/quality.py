@@ -25,6 +25,7 @@ from fhirlake.functions import (
     grade_ranges,
     pct_half_up,
 )
+from fhirlake.operators.joins import splittable_keys
 from fhirlake.sources.schemas import FLAT_TABLES, PRIMARY_KEYS
 
 MISSING = "MISSING_COLUMN"
@@ -520,8 +521,8 @@ def dq_status_tally(
 def orphan_rows(tables: Tables, rules: Sequence[LinkRule] = PATIENT_LINKS) -> DataFrame:
     """Every child row counted as an orphan, with its table and row id.
 
-    A null-safe anti join against the distinct parent keys; runtime skew
-    handling may split a hot key's partition of the child side.
+    A null-safe anti join against the distinct parent keys, shaped so that
+    runtime skew handling can split a hot key of the child side.
     """
     spark = _spark(tables)
     parts = []
@@ -537,7 +538,7 @@ def orphan_rows(tables: Tables, rules: Sequence[LinkRule] = PATIENT_LINKS) -> Da
         )
         parent = tables.get(rule.parent)
         if parent is not None and rule.parent_column in parent.columns:
-            keys = parent.select(F.col(rule.parent_column).alias("pk")).distinct()
+            keys = splittable_keys(parent.select(F.col(rule.parent_column).alias("pk")), "pk")
             rows = rows.join(keys, rows["patient_id"].eqNullSafe(keys["pk"]), "left_anti")
         parts.append(rows)
     return _union(parts, spark, "table_name string, row_id string, patient_id string")

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fhirlake.functions import nan_to_null
+from fhirlake.operators.joins import splittable_keys
 
 A1C_LOINC = "4548-4"
 COHORT_TERM = "diabetes"
@@ -90,7 +91,7 @@ def diabetes_cohort(conditions: DataFrame, term: str = COHORT_TERM) -> DataFrame
 
 def cohort_flag(df: DataFrame, cohort: DataFrame, name: str = "is_diabetic") -> DataFrame:
     """Add an int 1/0 column: whether ``patient_id`` is a (non-null) cohort member."""
-    members = cohort.where(F.col("patient_id").isNotNull()).select(
+    members = splittable_keys(cohort.where(F.col("patient_id").isNotNull()), "patient_id").select(
         "patient_id", F.lit(1).alias("_member")
     )
     return df.join(members, "patient_id", "left").withColumn(
