@@ -89,11 +89,20 @@ def diabetes_cohort(conditions: DataFrame, term: str = COHORT_TERM) -> DataFrame
     return conditions.where(hit).select("patient_id").distinct()
 
 
-def cohort_flag(df: DataFrame, cohort: DataFrame, name: str = "is_diabetic") -> DataFrame:
-    """Add an int 1/0 column: whether ``patient_id`` is a (non-null) cohort member."""
-    members = splittable_keys(cohort.where(F.col("patient_id").isNotNull()), "patient_id").select(
-        "patient_id", F.lit(1).alias("_member")
-    )
+def cohort_flag(
+    df: DataFrame, cohort: DataFrame, name: str = "is_diabetic", raw_rows: bool = False
+) -> DataFrame:
+    """Add an int 1/0 column: whether ``patient_id`` is a (non-null) cohort member.
+
+    ``raw_rows=True`` when ``df`` keeps every source row (a patient may hold a
+    large share of them): the members then reach the join so that runtime
+    skew handling can split that patient.  Inputs already reduced to a few
+    rows per patient need no such shaping.
+    """
+    members = cohort.where(F.col("patient_id").isNotNull())
+    if raw_rows:
+        members = splittable_keys(members, "patient_id")
+    members = members.select("patient_id", F.lit(1).alias("_member"))
     return df.join(members, "patient_id", "left").withColumn(
         name, F.coalesce(F.col("_member"), F.lit(0)).cast("int")
     ).drop("_member")
@@ -108,7 +117,7 @@ def a1c_trend(observations: DataFrame, conditions: DataFrame) -> DataFrame:
     a1c = observations.where(F.col("loinc_code") == A1C_LOINC).select(
         "patient_id", "effective_date", nan_to_null(F.col("value")).alias("a1c_value")
     )
-    flagged = cohort_flag(a1c, diabetes_cohort(conditions))
+    flagged = cohort_flag(a1c, diabetes_cohort(conditions), raw_rows=True)
     return flagged.select("patient_id", "effective_date", "a1c_value", "is_diabetic").orderBy(
         F.col("patient_id").asc_nulls_first(), F.col("effective_date").asc_nulls_first()
     )

@@ -68,7 +68,9 @@ def test_hot_patient_is_split_and_rows_are_whole(spark, skewed):
     assert trend.count() == 30000
     assert trend.where("patient_id = 'hot'").count() == 10000
     assert trend.where("patient_id = 'hot' AND is_diabetic = 1").count() == 10000
-    flagged = views.cohort_flag(obs.select("patient_id", "observation_id"), views.diabetes_cohort(conds))
+    flagged = views.cohort_flag(
+        obs.select("patient_id", "observation_id"), views.diabetes_cohort(conds), raw_rows=True
+    )
     assert "skew=true" in final_plan(flagged)
 
 
