@@ -7,11 +7,12 @@ join is read straight from its own shuffle.  A de-duplicated key set
 between its shuffle and the join, which turns the split off, so a key holding
 a third of the large side would be processed by one task.
 
-``splittable_keys`` de-duplicates on the key together with a value derived
-from it.  The result holds the same rows, but its partitioning no longer
-matches the join key, so Spark plans a fresh shuffle on the key directly
-beneath the join and the hot key can be split.  The extra shuffle moves only
-the small, de-duplicated side.
+``splittable_keys`` de-duplicates the key set and then repartitions it on
+the key together with a tag derived from it.  That partitioning does not
+match the join key, so Spark plans a fresh shuffle on the key directly
+beneath the join, and the hot key can be split.  (De-duplicating on the pair
+alone is not enough: the optimizer drops a de-duplication it can prove
+redundant.)  The extra shuffle moves only the small, de-duplicated side.
 """
 
 from __future__ import annotations
@@ -22,5 +23,5 @@ from pyspark.sql import functions as F
 
 def splittable_keys(df: DataFrame, key: str, *carry: str) -> DataFrame:
     """Distinct rows of ``key`` (and ``carry`` columns, functions of the key)."""
-    tag = F.substring(F.col(key).cast("string"), 1, 1).alias("_key_tag")
-    return df.select(key, *carry, tag).distinct().drop("_key_tag")
+    tag = F.substring(F.col(key).cast("string"), 1, 1)
+    return df.select(key, *carry).distinct().repartition(F.col(key), tag)

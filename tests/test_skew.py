@@ -83,3 +83,20 @@ def test_orphans_of_a_hot_key_are_all_listed(spark, skewed):
     assert rows.count() == 10000
     summary = quality.dq_referential_integrity(tables, rules).collect()[0]
     assert summary.orphan_records == 10000 and summary.status == "FAIL"
+
+
+def test_export_splits_a_hot_patient(spark, skewed):
+    from fhirlake.operators.assemble import assemble_bundles
+    from fhirlake.sources.schemas import ENCOUNTERS
+
+    obs, conds, pats = skewed
+    pats = pats.unionByName(
+        spark.createDataFrame([("hot", None, None, None, None)], PATIENTS))
+    enc = spark.createDataFrame([], ENCOUNTERS)
+    out = assemble_bundles(pats, conds, enc, obs, max_entries=1000)
+    assert "skew=true" in final_plan(out)
+    hot = out.where("patient_id = 'hot'")
+    assert hot.count() == 11  # 10,001 resources in parts of about 1,000
+    lines = out.select(F.col("bundle").alias("body"))
+    n_obs = lines.select(F.size(F.from_json("body", "struct<entry: array<string>>").entry).alias("n"))
+    assert n_obs.agg(F.sum("n")).collect()[0][0] == pats.count() + 399 + 30000 - 0
