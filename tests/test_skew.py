@@ -100,3 +100,23 @@ def test_export_splits_a_hot_patient(spark, skewed):
     lines = out.select(F.col("bundle").alias("body"))
     n_obs = lines.select(F.size(F.from_json("body", "struct<entry: array<string>>").entry).alias("n"))
     assert n_obs.agg(F.sum("n")).collect()[0][0] == pats.count() + 399 + 30000 - 0
+
+
+def test_hot_encounter_is_split_in_labs_per_encounter(spark, skewed):
+    from fhirlake.operators.analytics import labs_per_encounter
+    from fhirlake.sources.schemas import ENCOUNTERS
+
+    obs, _, _ = skewed
+    obs = obs.withColumn(
+        "encounter_id",
+        F.when(F.col("patient_id") == "hot", F.lit("e-hot")).otherwise(F.concat(F.lit("e"), F.col("patient_id"))),
+    )
+    enc = spark.createDataFrame(
+        [("e-hot", "hot", "inpatient", None, None)]
+        + [(f"ep{i}", f"p{i}", "ambulatory", None, None) for i in range(997)],
+        ENCOUNTERS,
+    )
+    out = labs_per_encounter(enc, obs)
+    assert "skew=true" in final_plan(out)
+    got = {r.encounter_class: (r.encounters, r.labs_ordered) for r in out.collect()}
+    assert got == {"inpatient": (1, 10000), "ambulatory": (997, 20000)}
