@@ -22,8 +22,15 @@ from fhirlake.sources.tables import union_all
 VIEW_NAMES = ("v_patient_summary", "v_diabetes_cohort", "v_a1c_trend")
 
 
-def qualified(database: str | None, name: str) -> str:
-    return f"`{database}`.`{name}`" if database else f"`{name}`"
+def qualified(database: str | None, name: str, spark: SparkSession | None = None) -> str:
+    """Catalog name of a table; without a database, the session's current one.
+
+    Always qualified, so a temporary view of the same name never shadows it.
+    """
+    if not database:
+        active = spark or SparkSession.getActiveSession()
+        database = active.catalog.currentDatabase()
+    return f"`{database}`.`{name}`"
 
 
 def load_warehouse(
@@ -41,7 +48,7 @@ def load_warehouse(
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location.rstrip('/')}/_db'"
         )
-    names = {name: qualified(database, name) for name in FLAT_TABLES if name in tables}
+    names = {name: qualified(database, name, spark) for name in FLAT_TABLES if name in tables}
 
     def load(name: str) -> None:
         (
@@ -61,7 +68,7 @@ def load_warehouse(
 
 def catalog_tables(spark: SparkSession, database: str | None = None) -> dict[str, DataFrame]:
     """The loaded flat tables as DataFrames."""
-    return {n: spark.table(qualified(database, n)) for n in FLAT_TABLES}
+    return {n: spark.table(qualified(database, n, spark)) for n in FLAT_TABLES}
 
 
 def create_views(spark: SparkSession, database: str | None = None) -> dict[str, DataFrame]:
@@ -119,7 +126,7 @@ def cluster_by_patient(
         )
     names = {}
     for name, df in tables.items():
-        target = qualified(database, name)
+        target = qualified(database, name, spark)
         w = (
             df.repartition(buckets, "patient_id")
             .write.mode("overwrite")
