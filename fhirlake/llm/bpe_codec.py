@@ -29,7 +29,7 @@ from fhirlake.llm.texts import grouped, portioned, tokenizer_path
 CHUNKS_HELD = 200_000
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 SEPARATORS = re.compile("[\x1c-\x1f]")
-CHUNKS = re.compile(r"[^\t-\r \x85\xa0  -     　]+")
+CHUNKS = re.compile(r"[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 
 
 class Encoder:

@@ -32,7 +32,7 @@ TOKEN_LIMIT = 1024
 STATES_HELD = 60_000
 CHUNKS_HELD = 300_000
 PRE_TOKENS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-CHUNKS = re.compile(r"(?s).(?:[^ ]+| (?=[\t-\r \x85\xa0  -     　]|\Z))*")
+CHUNKS = re.compile(r"(?s).(?:[^ ]+| (?=[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]|\Z))*")
 """Cut in front of each space that is followed by anything but white space."""
 
 
