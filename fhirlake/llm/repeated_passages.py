@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 LENGTH = 100
@@ -111,15 +111,16 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH, buckets: int = 1)
                     at, keys = samples(data, length)
                     at, first = np.unique(at[places], return_index=True)
                     of = np.searchsorted(starts, at, side="right") - 1
-                    yield pd.DataFrame({"key": keys[places][first], "doc_id": group["doc_id"].to_numpy()[of]})
+                    found = pd.DataFrame({"key": keys[places][first], "doc_id": group["doc_id"].to_numpy()[of]})
+                    yield found.value_counts().reset_index(name="n")
 
-    sampled = documents.mapInPandas(sample, "key long, doc_id long").groupBy("key", "doc_id").agg(F.count("*").alias("n"))
-    repeated = sampled.groupBy("key").agg(F.sum("n").alias("n")).where("n > 1").select("key")
-    asked = sampled.join(repeated, "key").groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
+    sampled = documents.mapInPandas(sample, "key long, doc_id long, n long")
+    seen_again = sampled.withColumn("n", F.sum("n").over(Window.partitionBy("key"))).where("n > 1")
+    asked = seen_again.groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
 
     def around(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for group in groups(batch.sort_values("doc_id")):
+            for group in groups(batch[batch["keys"].notna()].sort_values("doc_id")):
                 data, starts, places = windows(group["text"].tolist(), length)
                 if not len(places):
                     continue
@@ -144,7 +145,8 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH, buckets: int = 1)
         found = [(ids[of[a]], places[a] + shift[of[a]], places[b] + shift[of[a]] + length) for a, b in runs(places, of)]
         return pd.concat([done[["doc_id", "start", "stop"]], pd.DataFrame(found, columns=["doc_id", "start", "stop"], dtype="int64")])
 
-    contexts = documents.join(asked, "doc_id").mapInPandas(around, "bucket long, doc_id long, start long, stop long, context binary")
+    # A left join, so that all uses of the texts share one exchange.
+    contexts = documents.join(asked, "doc_id", "left").mapInPandas(around, "bucket long, doc_id long, start long, stop long, context binary")
     return contexts.groupBy("bucket").applyInPandas(mark, "doc_id long, start long, stop long")
 
 
