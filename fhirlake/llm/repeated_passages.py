@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 LENGTH = 100
 GRAM = 16
-BUCKET_BYTES = 8 << 20
+BUCKET_BYTES = 1 << 20
 GROUP_BYTES = 8 << 20
 FACTORS = np.random.default_rng(11).integers(1, 2**62, (2, 8), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 LETTERS = np.random.default_rng(12).integers(0, 2**64, (2, 256), dtype=np.uint64)
@@ -131,8 +131,9 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH, buckets: int = 1)
                 ids, rows = group["doc_id"].to_numpy(), []
                 for a, b in runs(places, seen, at, of):
                     start, stop = int(places[a]), int(places[b]) + length
-                    context = None if seen[a] else data[start:stop].tobytes()
-                    rows.append((int(keys[a]) % buckets, ids[of[a]], start - starts[of[a]], stop - starts[of[a]], context))
+                    # Stretches already marked need no bucket: they spread by document.
+                    bucket, context = (ids[of[a]], None) if seen[a] else (int(keys[a]), data[start:stop].tobytes())
+                    rows.append((bucket % buckets, ids[of[a]], start - starts[of[a]], stop - starts[of[a]], context))
                 yield pd.DataFrame(rows, columns=["bucket", "doc_id", "start", "stop", "context"])
 
     def mark(rows: pd.DataFrame) -> pd.DataFrame:
