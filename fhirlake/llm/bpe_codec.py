@@ -12,6 +12,7 @@ tokenizers library.  Texts are composed (NFC) and lower-cased, as that tokenizer
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import re
 import unicodedata
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from fhirlake.llm.bpe import Merges, spelled
 from fhirlake.llm.texts import grouped, portioned, tokenizer_path
 
-CHUNKS_HELD = 200_000
+CHUNKS_HELD = 600_000
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 SEPARATORS = re.compile("[\x1c-\x1f]")
 CHUNKS = re.compile(r"[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
@@ -38,8 +39,8 @@ class Encoder:
     def __init__(self, file: str):
         self.file, self.merges = file, None
 
-    def __getstate__(self) -> dict:
-        return {"file": self.file, "merges": None}
+    def __reduce__(self) -> tuple:
+        return encoder_of, (self.file,)
 
     def _open(self) -> None:
         self.merges = Merges(self.file)
@@ -115,6 +116,12 @@ class Encoder:
             base += len(group)
 
 
+@functools.cache
+def encoder_of(file: str) -> Encoder:
+    """One encoder per Python worker, so that later tasks find its words encoded."""
+    return Encoder(file)
+
+
 def encoded(documents: DataFrame, file: str, text: str = "text") -> DataFrame:
     """``documents`` with an array column ``ids``; no shuffle."""
     encoder = Encoder(file)
@@ -136,7 +143,8 @@ def with_digests(documents: DataFrame, file: str, ids: str = "ids") -> DataFrame
 
     @F.pandas_udf("ids_sha256 string, decoded_sha256 string")
     def digest(arrays: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        encoder._open()
+        if encoder.merges is None:
+            encoder._open()
         size = max(encoder.tokens) + 1
         written = np.array([str(i) for i in range(size)], object)
         spelt = np.array([encoder.tokens.get(i, "") for i in range(size)], object)

@@ -16,6 +16,7 @@ string inside a text is that one token, as in the tokenizers library.
 
 from __future__ import annotations
 
+import functools
 import re
 from collections.abc import Iterator
 
@@ -29,8 +30,8 @@ from fhirlake.llm.bpe import Merges, spelled
 from fhirlake.llm.texts import grouped, portioned, tokenizer_path
 
 TOKEN_LIMIT = 1024
-STATES_HELD = 60_000
-CHUNKS_HELD = 300_000
+STATES_HELD = 400_000
+CHUNKS_HELD = 600_000
 PRE_TOKENS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 CHUNKS = re.compile(r"(?s).(?:[^ ]+| (?=[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]|\Z))*")
 """Cut in front of each space that is followed by anything but white space."""
@@ -82,8 +83,8 @@ class TokenCounter:
     def __init__(self, file: str):
         self.file, self.transducer, self.chunks = file, None, {}
 
-    def __getstate__(self) -> dict:
-        return {"file": self.file, "transducer": None, "chunks": {}}
+    def __reduce__(self) -> tuple:
+        return counter_of, (self.file,)
 
     def _open(self) -> None:
         merges = Merges(self.file)
@@ -119,6 +120,12 @@ class TokenCounter:
             yield from total.tolist()
 
 
+@functools.cache
+def counter_of(file: str) -> TokenCounter:
+    """One counter per Python worker, so that later tasks find its states compiled."""
+    return TokenCounter(file)
+
+
 def with_token_counts(documents: DataFrame, file: str, text: str = "text") -> DataFrame:
     """``documents`` with a column ``n_tokens``; no shuffle."""
     counter = TokenCounter(file)
