@@ -1,95 +1,23 @@
 """Comorbidity: for each pair of conditions, the patients who have both.
 
-The count for a pair (a, b) is entry (a, b) of XᵀX, where X is the 0/1
-patient-by-display incidence matrix.  It is computed without producing a row
-per patient and pair:
-
-1. distinct (patient, display) rows; repeated conditions fold map-side, so a
-   patient contributes at most one row per display whatever its volume;
-2. rows are hash-partitioned by patient and sorted within each partition, so
-   each patient's rows are contiguous and in one task;
-3. each task multiplies its slice of X by itself with numpy (``mapInPandas``,
-   Arrow batches) and emits one partial count per display pair it saw;
-4. Spark sums the partial counts per pair.
-
-Task memory is bounded by ``block_cells`` (patients x displays per block),
-not by the size of the data.
+Repeated conditions fold first, so a patient meets only their own distinct
+conditions in the join, however many rows they have.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The task-side functions below travel to executors by value, so executors
-# need numpy and pandas but not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-PAIR_SCHEMA = "display_a string, display_b string, n_patients long"
-
-# Largest dense incidence block (patients x displays) built at once in a task.
-BLOCK_CELLS = 4_000_000
-
 
-def _pair_counts(rows: pd.DataFrame, block_cells: int) -> pd.DataFrame:
-    """Partial pair counts for whole patients in ``rows`` (sorted by patient)."""
-    p_codes, _ = pd.factorize(rows["patient_id"], sort=False)
-    d_codes, displays = pd.factorize(rows["condition_display"], sort=False)
-    n_p, n_d = int(p_codes.max()) + 1, len(displays)
-    total = np.zeros((n_d, n_d), dtype=np.int64)
-    step = max(1, block_cells // max(n_d, 1))
-    for start in range(0, n_p, step):
-        sel = (p_codes >= start) & (p_codes < start + step)
-        x = np.zeros((min(step, n_p - start), n_d), dtype=np.int32)
-        x[p_codes[sel] - start, d_codes[sel]] = 1
-        total += x.T.astype(np.int64) @ x
-    i, j = np.triu_indices(n_d, k=1)
-    vals = total[i, j]
-    keep = vals > 0
-    a = np.asarray(displays, dtype=object)[i[keep]]
-    b = np.asarray(displays, dtype=object)[j[keep]]
-    first = np.where(a < b, a, b)
-    second = np.where(a < b, b, a)
-    return pd.DataFrame({"display_a": first, "display_b": second, "n_patients": vals[keep]})
-
-
-def _partition_pairs(block_cells: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carry = None
-        for batch in batches:
-            if carry is not None:
-                batch = pd.concat([carry, batch], ignore_index=True)
-            if batch.empty:
-                continue
-            # The last patient may continue in the next batch; hold it back.
-            last = batch["patient_id"].iloc[-1]
-            tail = batch["patient_id"] == last
-            carry = batch[tail]
-            ready = batch[~tail]
-            if not ready.empty:
-                yield _pair_counts(ready, block_cells)
-        if carry is not None and not carry.empty:
-            yield _pair_counts(carry, block_cells)
-
-    return run
-
-
-def condition_cooccurrence(conditions: DataFrame, block_cells: int = BLOCK_CELLS) -> DataFrame:
+def condition_cooccurrence(conditions: DataFrame) -> DataFrame:
     """Patients having both conditions, for every pair of distinct displays."""
-    pairs = (
+    held = (
         conditions.where(F.col("patient_id").isNotNull() & F.col("condition_display").isNotNull())
         .select("patient_id", "condition_display")
         .distinct()
     )
-    n = conditions.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    placed = pairs.repartition(int(n), "patient_id").sortWithinPartitions("patient_id")
-    partial = placed.mapInPandas(_partition_pairs(block_cells), PAIR_SCHEMA)
-    return partial.groupBy("display_a", "display_b").agg(
-        F.sum("n_patients").cast("long").alias("n_patients")
-    )
+    first = held.withColumnRenamed("condition_display", "display_a")
+    second = held.withColumnRenamed("condition_display", "display_b")
+    pairs = first.join(second, "patient_id").where("display_a < display_b")
+    return pairs.groupBy("display_a", "display_b").agg(F.count(F.lit(1)).alias("n_patients"))

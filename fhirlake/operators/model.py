@@ -20,6 +20,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fhirlake.functions.columns import to_micro
 from fhirlake.operators.views import dedupe_patients, diabetes_cohort
 from fhirlake.session import checkpointed
 
@@ -56,7 +57,7 @@ def lab_features(observations: DataFrame, labs: Sequence[str] = FEATURE_LABS) ->
     for i, code in enumerate(labs):
         hit = F.when(F.col("loinc_code") == code, v)
         aggs += [
-            F.avg(hit).alias(f"mean_{i}"),
+            (F.sum(to_micro(hit)).cast("double") / F.count(to_micro(hit))).alias(f"mean_{i}"),
             F.max(hit).alias(f"max_{i}"),
             F.count(hit).cast("double").alias(f"n_{i}"),
         ]
@@ -93,7 +94,11 @@ def diabetes_risk_scores(
     labs: Sequence[str] = FEATURE_LABS,
     reg_param: float = 0.01,
 ) -> DataFrame:
-    """Probability of diabetes cohort membership for each patient with labs."""
+    """Probability of diabetes cohort membership for each patient with labs.
+
+    Labs without a result among the training patients are left out.  Scores
+    have six decimals, so they don't depend on how the rows are partitioned.
+    """
     feats, names = feature_table(patients, observations, labs)
     members = diabetes_cohort(conditions).where(F.col("patient_id").isNotNull()).select(
         "patient_id", F.lit(1.0).alias("_m")
@@ -105,6 +110,9 @@ def diabetes_risk_scores(
         .withColumn("label", F.coalesce(F.col("_m"), F.lit(0.0)))
         .drop("_m")
     )
+    train = labelled.where(~held_out(F.col("patient_id")))
+    known = train.agg(*[F.count(n).alias(n) for n in names]).first()
+    names = [n for n in names if known[n]]
     imputed = [f"{n}_f" for n in names]
     pipeline = Pipeline(
         stages=[
@@ -115,9 +123,8 @@ def diabetes_risk_scores(
                                maxIter=100),
         ]
     )
-    train = labelled.where(~held_out(F.col("patient_id")))
     model = pipeline.fit(train)
     scored = model.transform(labelled)
     return scored.select(
-        "patient_id", vector_to_array("probability")[1].alias("score")
+        "patient_id", F.round(vector_to_array("probability")[1], 6).alias("score")
     )

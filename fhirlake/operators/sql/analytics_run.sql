@@ -1,93 +1,18 @@
-SELECT 'condition_prevalence' AS analysis, CAST(count(*) AS BIGINT) AS n_rows FROM (
-    WITH n AS (SELECT count(*) AS total FROM patients)
-    SELECT condition_display,
-           CAST(count(DISTINCT patient_id) AS BIGINT) AS patients_affected,
-           CAST((2 * 1000 * count(DISTINCT patient_id) + nullif((SELECT total FROM n), 0))
-                // (2 * nullif((SELECT total FROM n), 0)) AS DOUBLE) / 10.0 AS prevalence_pct
-    FROM conditions
-    WHERE condition_display IS NOT NULL
-    GROUP BY condition_display
-    ORDER BY patients_affected DESC, condition_display ASC
-    LIMIT 10
-)
+-- Rows per analysis: the number of distinct groups, up to the length of the two top lists.
+SELECT 'condition_prevalence' AS analysis, least(10, count(DISTINCT condition_display)) AS n_rows FROM conditions
 UNION ALL
-SELECT 'encounter_volume_by_year' AS analysis, CAST(count(*) AS BIGINT) AS n_rows FROM (
-    SELECT substr(encounter_start, 1, 4) AS year,
-           encounter_class,
-           CAST(count(*) AS BIGINT) AS encounter_count
-    FROM encounters
-    WHERE encounter_start IS NOT NULL
-    GROUP BY 1, 2
-    ORDER BY year, encounter_count DESC
-)
+SELECT 'encounter_volume_by_year', count(DISTINCT (substr(encounter_start, 1, 4), encounter_class))
+FROM encounters WHERE encounter_start IS NOT NULL
 UNION ALL
-SELECT 'encounter_volume_pivot' AS analysis, CAST(count(*) AS BIGINT) AS n_rows FROM (
-    SELECT substr(encounter_start, 1, 4) AS year,
-           CAST(count(*) FILTER (WHERE encounter_class = 'ambulatory') AS BIGINT) AS ambulatory,
-           CAST(count(*) FILTER (WHERE encounter_class = 'emergency') AS BIGINT) AS emergency,
-           CAST(count(*) FILTER (WHERE encounter_class = 'inpatient') AS BIGINT) AS inpatient,
-           CAST(count(*) FILTER (WHERE encounter_class = 'wellness') AS BIGINT) AS wellness
-    FROM encounters
-    WHERE encounter_start IS NOT NULL AND encounter_class IS NOT NULL
-    GROUP BY 1
-    ORDER BY year
-)
+SELECT 'encounter_volume_pivot', count(DISTINCT substr(encounter_start, 1, 4))
+FROM encounters WHERE encounter_class IS NOT NULL
 UNION ALL
-SELECT 'avg_labs_by_condition' AS analysis, CAST(count(*) AS BIGINT) AS n_rows FROM (
-    WITH cohort AS (
-        SELECT DISTINCT patient_id
-        FROM conditions
-        WHERE contains(translate(condition_display, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
-                                 'abcdefghijklmnopqrstuvwxyz'), 'diabetes')
-          AND patient_id IS NOT NULL
-    ),
-    g AS (
-        SELECT CASE WHEN c.patient_id IS NOT NULL THEN 'Diabetic' ELSE 'Non-diabetic' END AS group_,
-               o.lab_display, o.unit,
-               sum(CAST(round(CASE WHEN isnan(o.value) THEN NULL ELSE o.value END * 1000000.0) AS HUGEINT))
-                   FILTER (WHERE o.value IS NOT NULL AND NOT isnan(o.value)) AS s,
-               count(o.value) FILTER (WHERE NOT isnan(o.value)) AS nv,
-               count(*) AS n
-        FROM observations o
-        LEFT JOIN cohort c ON o.patient_id = c.patient_id
-        WHERE o.lab_display IN ('Hemoglobin A1c', 'Glucose')
-        GROUP BY 1, 2, 3
-    )
-    SELECT group_, lab_display, unit,
-           CAST(sign(s) AS DOUBLE) * CAST((2 * abs(s) + nv * 10000) // (2 * nullif(nv, 0) * 10000) AS DOUBLE)
-               / 100.0 AS avg_value,
-           CAST(n AS BIGINT) AS n
-    FROM g
-    ORDER BY lab_display, group_
-)
+SELECT 'avg_labs_by_condition', count(DISTINCT (lab_display, unit, coalesce(patient_id IN (
+    SELECT patient_id FROM conditions
+    WHERE patient_id IS NOT NULL AND regexp_matches(condition_display, '[dD][iI][aA][bB][eE][tT][eE][sS]')), false)))
+FROM observations WHERE lab_display IN ('Glucose', 'Hemoglobin A1c')
 UNION ALL
-SELECT 'encounter_rate_by_condition' AS analysis, CAST(count(*) AS BIGINT) AS n_rows FROM (
-    WITH enc AS (
-        SELECT patient_id, count(*) AS n_encounters
-        FROM encounters
-        WHERE patient_id IS NOT NULL
-        GROUP BY patient_id
-    ),
-    g AS (
-        SELECT c.condition_display, sum(e.n_encounters) AS total, count(*) AS n
-        FROM conditions c
-        JOIN enc e ON c.patient_id = e.patient_id
-        GROUP BY c.condition_display
-    )
-    SELECT condition_display,
-           CAST((2 * 100 * total + n) // (2 * n) AS DOUBLE) / 100.0 AS avg_encounters_per_patient
-    FROM g
-    ORDER BY avg_encounters_per_patient DESC, condition_display ASC NULLS FIRST
-    LIMIT 8
-)
+SELECT 'encounter_rate_by_condition', least(8, count(DISTINCT row(condition_display)))
+FROM conditions WHERE patient_id IN (SELECT patient_id FROM encounters WHERE patient_id IS NOT NULL)
 UNION ALL
-SELECT 'demographic_breakdown' AS analysis, CAST(count(*) AS BIGINT) AS n_rows FROM (
-    WITH n AS (SELECT count(*) AS total FROM patients)
-    SELECT race, gender,
-           CAST(count(*) AS BIGINT) AS n,
-           CAST((2 * 1000 * count(*) + (SELECT total FROM n)) // (2 * (SELECT total FROM n)) AS DOUBLE)
-               / 10.0 AS pct
-    FROM patients
-    GROUP BY race, gender
-    ORDER BY n DESC
-)
+SELECT 'demographic_breakdown', count(DISTINCT (race, gender)) FROM patients

@@ -1,13 +1,10 @@
-WITH enc AS (
-    SELECT patient_id, count(*) AS n_encounters
+SELECT patient_id, n_encounters, gender, race
+FROM (
+    SELECT patient_id, count(*) AS n_encounters, quantile_cont(count(*), 0.9) OVER () AS busy_from
     FROM encounters
     GROUP BY patient_id
-),
-t AS (SELECT quantile_cont(n_encounters, 0.9) AS threshold FROM enc)
-SELECT e.patient_id, CAST(e.n_encounters AS BIGINT) AS n_encounters, p.gender, p.race
-FROM enc e
-JOIN patients p ON e.patient_id = p.patient_id
-WHERE e.n_encounters >= (SELECT threshold FROM t)
-ORDER BY e.n_encounters DESC, e.patient_id ASC NULLS FIRST, p.gender ASC NULLS FIRST,
-         p.race ASC NULLS FIRST
+)
+JOIN patients USING (patient_id)
+WHERE n_encounters >= busy_from
+ORDER BY n_encounters DESC, patient_id, gender NULLS FIRST, race NULLS FIRST
 LIMIT 20

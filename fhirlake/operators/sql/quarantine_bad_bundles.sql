@@ -6,8 +6,9 @@ FROM (
                WHEN NOT json_valid(body) OR json_type(body) <> 'OBJECT' THEN 'malformed'
                WHEN coalesce(json_extract_string(body, '$.resourceType') = 'Bundle', false) = false
                    THEN 'not_bundle'
-               WHEN json_type(body, '$.entry') IS DISTINCT FROM 'ARRAY'
-                    OR json_array_length(body, '$.entry') = 0 THEN 'no_entries'
+               WHEN coalesce(json_type(body, '$.entry'), 'NULL') = 'NULL'
+                    OR (json_type(body, '$.entry') = 'ARRAY' AND json_array_length(body, '$.entry') = 0)
+                   THEN 'no_entries'
            END AS reason
     FROM bundles
 )

@@ -89,7 +89,8 @@ def ingest_bundles(
     Each line is parsed once.  The parsed lines (the variant document, plus
     the raw body only for unusable lines) are persisted, memory first and
     spilling to disk; the quarantine table and the four flat tables are all
-    projected from them.  Malformed lines never stop the job; they go to the
+    projected from them.  A JSON object that is not a Bundle is quarantined,
+    but the resources of its entries are kept.  Malformed lines never stop the job; they go to the
     quarantine table when a path is given.  ``strict=True`` instead stops
     before writing anything when a line is malformed (blank lines are still
     skipped).  Returns per table the rows written and the number of lines
@@ -103,7 +104,7 @@ def ingest_bundles(
             "source_file",
             "received_at",
             "reason",
-            F.when(F.col("reason").isNull(), F.col("doc")).alias("doc"),
+            "doc",
             F.when(F.col("reason").isNotNull(), F.col("body")).alias("body"),
         )
         .persist(StorageLevel.MEMORY_AND_DISK)
@@ -121,7 +122,7 @@ def ingest_bundles(
                 .write.mode("overwrite")
                 .parquet(quarantine_path)
             )
-        res = entries(lines.where(F.col("reason").isNull())).where(
+        res = entries(lines).where(
             F.col("resource_type").isin(*RESOURCE_TABLES)
         )
         wide = wide_rows(res)

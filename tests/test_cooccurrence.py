@@ -21,7 +21,13 @@ def brute_force(rows):
     return counts
 
 
-def test_matches_brute_force_with_tiny_batches_and_blocks(spark):
+def test_thousands_of_displays(spark):
+    rows = [(f"c{i}", f"p{i % 2000}", None, f"condition {i}", None, None) for i in range(6000)]
+    got = condition_cooccurrence(spark.createDataFrame(rows, CONDITIONS)).collect()
+    assert len(got) == 3 * 2000 and {r.n_patients for r in got} == {1}
+
+
+def test_matches_brute_force(spark):
     rng = random.Random(7)
     displays = ["Asthma", "asthma", " Asthma", "Gout", "Diabetes", "Épilepsie", "Z"]
     rows = []
@@ -31,11 +37,5 @@ def test_matches_brute_force_with_tiny_batches_and_blocks(spark):
         rows.append((f"c{i}", pid, None, disp, None, None))
     rows += [rows[5]] * 30  # a patient with many repeated rows
     df = spark.createDataFrame(rows, CONDITIONS)
-    old = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
-    try:
-        got = {(r.display_a, r.display_b): r.n_patients
-               for r in condition_cooccurrence(df, block_cells=10).collect()}
-    finally:
-        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
+    got = {(r.display_a, r.display_b): r.n_patients for r in condition_cooccurrence(df).collect()}
     assert got == brute_force(rows)

@@ -9,9 +9,7 @@ import pytest
 from fhirlake.operators.sql import available
 from fhirlake.plans import entrypoints as E
 
-PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas")
-# The one operator that hands Arrow batches to numpy on purpose.
-PANDAS_OPERATORS = {"condition_cooccurrence"}
+PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas")
 
 
 def plan_text(df) -> str:
@@ -24,8 +22,6 @@ def test_no_python_evaluation(spark, name):
     plan = plan_text(getattr(E, name)(spark, folder))
     for node in PYTHON_NODES:
         assert node not in plan
-    if name not in PANDAS_OPERATORS:
-        assert "MapInPandas" not in plan
 
 
 def test_filters_and_columns_reach_the_scan(spark):
