@@ -154,15 +154,16 @@ def replace_personal_data(documents: DataFrame, key: str = KEY) -> DataFrame:
     """``documents`` with surrogates in ``text``, and a column ``n_replaced``."""
     columns = [c for c in documents.columns if c not in ("text", "n_replaced")]
     found = F.when(F.col("text").rlike(HINT), F.regexp_extract_all("text", F.lit(ANY), F.lit(0))).otherwise(F.array().cast("array<string>"))
-    mentions = documents.select("doc_id", F.explode(found).alias("mention")).distinct().withColumn("kind", kind_of(F.col("mention")))
+    row = F.xxhash64("doc_id", F.when(F.isnull("doc_id"), F.col("text"))).alias("_row")
+    mentions = documents.select(row, F.explode(found).alias("mention")).distinct().withColumn("kind", kind_of(F.col("mention")))
     mentions = checkpointed(mentions.where("kind is not null").withColumn("entity", entity_of(F.col("mention"), F.col("kind"))))
     given = distinct_surrogates(mentions, key)
     new = mentions.join(given, ["kind", "entity"]).withColumn("new", written_like(F.col("mention"), F.col("kind"), F.col("surrogate")))
-    by_text = new.groupBy("doc_id").agg(F.map_from_entries(F.collect_set(F.struct("mention", "new"))).alias("_new"))
+    by_text = new.groupBy("_row").agg(F.map_from_entries(F.collect_set(F.struct("mention", "new"))).alias("_new"))
 
     marked = F.col("text").rlike(HINT) & F.col("text").rlike(ANY)
     parts, seen = F.split("text", ANY, -1), F.regexp_extract_all("text", F.lit(ANY), F.lit(0))
-    joined = documents.where(marked).join(by_text, "doc_id", "left").withColumn("_parts", parts).withColumn("_seen", seen)
+    joined = documents.where(marked).withColumn("_row", row).join(by_text, "_row", "left").withColumn("_parts", parts).withColumn("_seen", seen)
     swapped = F.transform("_seen", lambda m: F.coalesce(F.col("_new")[m], m))
     text = F.concat(F.col("_parts")[0], F.array_join(F.zip_with(swapped, F.slice("_parts", F.lit(2), F.size("_seen")), lambda m, rest: F.concat(m, rest)), ""))
     n = F.coalesce(F.size(F.filter("_seen", lambda m: F.col("_new")[m].isNotNull())), F.lit(0)).cast("long")

@@ -39,7 +39,7 @@ def check(rows) -> None:
 def test_odd_rows(spark, monkeypatch):
     """The texts are made up for the test."""
     monkeypatch.setattr(mixing, "BLOCK_TEXTS", 10)
-    rows = [(i, "w " * (i % 7), ["a", "b", None, "é"][i % 4], "x") for i in range(900)] + [(1000, None, "a", "x"), (1001, "", "empty", "x"), (1002, "w " * 20_000, "b", "x")]
+    rows = [(i, "w " * (i % 7), ["a", "b", None, "é"][i % 4], "x") for i in range(900)] + [(1000, None, "a", "x"), (1001, "", "empty", "x"), (1002, "w " * 20_000, "b", "x"), (None, "no id", "a", "x")]
     df = spark.createDataFrame(rows, "doc_id long, text string, source string, size string")
     got = mixing.mixture(df, shards=4).collect()
     assert len(got) == len(rows)

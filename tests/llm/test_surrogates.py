@@ -27,13 +27,13 @@ def luhn(number: str) -> bool:
 
 
 def test_types_formats_and_coreference(spark):
-    rows = [(i, t, "kept", 5) for i, t in enumerate(TEXTS)] + [(0, TEXTS[0], "kept", 5)]
+    rows = [(i, t, "kept", 5) for i, t in enumerate(TEXTS)] + [(0, TEXTS[0], "kept", 5), (None, TEXTS[9], "kept", 5)]
     df = spark.createDataFrame(rows, "doc_id long, text string, entity string, n_replaced int")
     got = S.replace_personal_data(df).collect()
     assert len(got) == len(rows) and all(r.entity == "kept" for r in got)
     of = {r.doc_id: r for r in got}
     mail = re.fullmatch(r"Write to (\S+@\S+), or (\S+)!", of[0].text)
-    assert mail[1].upper() == mail[2] and of[9].text == mail[1] and "ann" not in mail[1]
+    assert mail[1].upper() == mail[2] and of[9].text == of[None].text == mail[1] and "ann" not in mail[1]
     phone = re.fullmatch(r"Call \+1 \((\d{3})\) (\d{3}-\d{4}) or (\d{3})-(\d{3}-\d{4}) from (\d+\.\d+\.\d+\.\d+)\.", of[1].text)
     assert phone[1] + phone[2] == phone[3] + phone[4] != "212555-0199" and phone[5] != "10.20.30.40"
     card = re.fullmatch(r"Card (4\d{3} \d{4} \d{4} \d{4}) and (\d{16}), not 4111111111111112 or 9999888877776666\.", of[2].text)
