@@ -272,11 +272,9 @@ def labs_per_encounter(encounters: DataFrame, observations: DataFrame) -> DataFr
     without labs are counted separately and the two small results are merged.
     """
     enc = encounters.select("encounter_class", "encounter_id").distinct()
-    links = (
-        observations.where(F.col("encounter_id").isNotNull() & F.col("observation_id").isNotNull())
-        .select("encounter_id", "observation_id")
-        .distinct()
-    )
+    links = observations.where(
+        F.col("encounter_id").isNotNull() & F.col("observation_id").isNotNull()
+    ).select("encounter_id", "observation_id")
     n_enc = enc.groupBy("encounter_class").agg(F.count("encounter_id").alias("encounters"))
     n_labs = (
         links.join(enc.where(F.col("encounter_id").isNotNull()), "encounter_id", "inner")

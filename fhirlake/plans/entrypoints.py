@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fhirlake.operators import analytics, approx, cooccurrence, flatten, model, quality, views
+from fhirlake.operators import analytics, approx, care, cooccurrence, flatten, model, quality, views
 from fhirlake.operators import bundles as bundle_ops
 from fhirlake.plans import jobs
 from fhirlake.session import checkpointed, configure, fresh_dir
@@ -337,3 +337,25 @@ def encounter_status_by_class(spark: SparkSession, folder: str) -> DataFrame:
 
 def observation_status_by_code(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.observation_status_by_code(*_t(spark, folder, "observations"))
+
+
+def a1c_control_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
+    return care.a1c_control_by_cohort(*_t(spark, folder, "observations", "conditions"))
+
+
+def condition_prevalence_by_code(spark: SparkSession, folder: str) -> DataFrame:
+    return care.condition_prevalence_by_code(*_t(spark, folder, "patients", "conditions"))
+
+
+def inpatient_readmission_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return care.inpatient_readmission_rate(*_t(spark, folder, "encounters"))
+
+
+def lab_results_per_encounter_class_and_code(spark: SparkSession, folder: str) -> DataFrame:
+    return care.lab_results_per_encounter_class_and_code(*_t(spark, folder, "encounters", "observations"))
+
+
+def repair_lab_links(spark: SparkSession, folder: str) -> DataFrame:
+    """The encounter found for each unlinked lab result; the observations with these links are written as a table."""
+    encounters, observations = _t(spark, folder, "encounters", "observations")
+    return jobs.repair_lab_links(encounters, observations, fresh_dir(spark, "observations"))

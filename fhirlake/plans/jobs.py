@@ -14,7 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fhirlake.operators import analytics, bundles as bundle_ops, quality
+from fhirlake.operators import analytics, bundles as bundle_ops, care, quality
 from fhirlake.operators.assemble import assemble_bundles, write_bundles
 from fhirlake.operators.flatten import RESOURCE_TABLES, wide_rows, entries, flatten_all
 from fhirlake.session import checkpointed
@@ -47,8 +47,8 @@ def read_ndjson_lines(spark: SparkSession, path: str) -> DataFrame:
     """Raw NDJSON files as bundle lines, one row per text line.
 
     ``source_file`` is the file, ``received_at`` its modification time and
-    ``line_id`` a stable hash of file and body (distinct for distinct lines
-    of a file).
+    ``line_id`` a number that rises along each file, so equal lines stay
+    apart and the later of two lines has the larger number.
     """
     raw = spark.read.text(path).select(
         F.col("value").alias("body"),
@@ -56,7 +56,7 @@ def read_ndjson_lines(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_modification_time").alias("received_at"),
     )
     return raw.select(
-        F.xxhash64("source_file", "body").alias("line_id"), "source_file", "received_at", "body"
+        F.monotonically_increasing_id().alias("line_id"), "source_file", "received_at", "body"
     )
 
 
@@ -231,6 +231,14 @@ def export_bundles(tables: Mapping[str, DataFrame], folder: str) -> DataFrame:
     return lines
 
 
+def repair_lab_links(encounters: DataFrame, observations: DataFrame, path: str, max_days: int = 7) -> DataFrame:
+    """Write ``observations`` with lost encounter links filled in; return the unlinked rows and what was found."""
+    found = care.with_likely_encounters(encounters, observations, max_days)
+    link = F.coalesce("new_encounter_id", "encounter_id")
+    found.withColumn("encounter_id", link).select(*observations.columns).write.mode("overwrite").parquet(path)
+    return found.where("unlinked").select("observation_id", "patient_id", "new_encounter_id", "days_after")
+
+
 def replace_patients(
     spark: SparkSession, patients_path: str, bundles: DataFrame
 ) -> DataFrame:
@@ -297,6 +305,7 @@ __all__ = [
     "read_bundle_files",
     "read_bundle_lines",
     "read_ndjson_lines",
+    "repair_lab_links",
     "replace_patients",
     "replace_patients_table",
     "run_analyses",

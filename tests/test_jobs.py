@@ -5,8 +5,11 @@ Rows are made up for the test.
 
 from __future__ import annotations
 
+import json
+
 import pytest
-from test_flatten import minimal_bundle
+from pyspark.sql import functions as F
+from test_flatten import clinic_visit
 from test_quality_and_analytics import make_tables
 
 from fhirlake.operators import flatten as FL
@@ -26,14 +29,20 @@ def test_ndjson_files_flatten_like_parquet_lines(spark, scratch):
     assert got == sorted(tuple(r) for r in t["observations"].collect())
 
 
+def test_equal_ndjson_lines_count_apart(spark, scratch):
+    spark.createDataFrame([(json.dumps(clinic_visit("p1")),)] * 2, "value string").coalesce(1).write.text(f"{scratch}/twice")
+    lines = jobs.read_ndjson_lines(spark, f"{scratch}/twice")
+    assert {r.n_lines_used for r in jobs.ingest_bundles(lines, f"{scratch}/t").collect()} == {2}
+
+
 def test_ingest_writes_tables_and_quarantine(spark, scratch):
     from test_flatten import lines_df
 
-    lines = lines_df(spark, [minimal_bundle("p1"), "", "{oops", minimal_bundle("p2")])
+    lines = lines_df(spark, [clinic_visit("p1"), "", "{oops", clinic_visit("p2")])
     counts = {r.table_name: (r.n_rows, r.n_lines_used)
               for r in jobs.ingest_bundles(lines, f"{scratch}/t", f"{scratch}/q").collect()}
-    assert counts == {"patients": (2, 2), "conditions": (2, 2), "encounters": (2, 2),
-                      "observations": (2, 2)}
+    assert counts == {"patients": (2, 2), "conditions": (4, 2), "encounters": (2, 2),
+                      "observations": (6, 2)}
     assert sorted(r.reason for r in spark.read.parquet(f"{scratch}/q").collect()) == ["blank", "malformed"]
 
 
@@ -42,6 +51,7 @@ def test_warehouse_reload_replaces_everything(spark, scratch):
     db = "wh_test"
     first = {r.object_name: r.n_rows for r in jobs.load_and_describe(spark, t, f"{scratch}/wh", db).collect()}
     smaller = make_tables(spark, n=3)
+    smaller["conditions"] = smaller["conditions"].withColumn("condition_display", F.lit("Prediabetes"))
     second = {r.object_name: r.n_rows
               for r in jobs.load_and_describe(spark, smaller, f"{scratch}/wh", db).collect()}
     again = {r.object_name: r.n_rows
@@ -89,7 +99,6 @@ def test_export_round_trip_on_given_tables(spark, scratch):
     """Flattening exported bundles gives back the exported rows (clean dates)."""
     import os
 
-    from pyspark.sql import functions as F
 
     from fhirlake.functions import date_prefix
 
@@ -116,13 +125,12 @@ def test_export_round_trip_on_given_tables(spark, scratch):
 
 
 def test_pretty_printed_bundle_files(spark, scratch):
-    import json
     import os
 
     os.makedirs(f"{scratch}/files")
     for pid in ("p1", "p2"):
         with open(f"{scratch}/files/{pid}.json", "w") as f:
-            json.dump(minimal_bundle(pid), f, indent=2)
+            json.dump(clinic_visit(pid), f, indent=2)
     lines = jobs.read_bundle_files(spark, f"{scratch}/files")
     assert sorted(r.patient_id for r in FL.flatten_patients(lines).collect()) == ["p1", "p2"]
 
@@ -130,10 +138,10 @@ def test_pretty_printed_bundle_files(spark, scratch):
 def test_strict_ingest_stops_on_malformed_line(spark, scratch):
     from test_flatten import lines_df
 
-    lines = lines_df(spark, [minimal_bundle("p1"), "", "{oops"])
+    lines = lines_df(spark, [clinic_visit("p1"), "", "{oops"])
     with pytest.raises(jobs.MalformedLineError):
         jobs.ingest_bundles(lines, f"{scratch}/t", strict=True)
-    ok = lines_df(spark, [minimal_bundle("p1"), ""])
+    ok = lines_df(spark, [clinic_visit("p1"), ""])
     assert jobs.ingest_bundles(ok, f"{scratch}/t2", strict=True).count() == 4
 
 
@@ -144,7 +152,7 @@ def test_catalog_upsert_switches_location(spark, scratch):
 
     base = spark.createDataFrame([("p1", "male", None, None, None), ("p9", None, None, None, None)], PATIENTS)
     base.write.mode("overwrite").option("path", f"{scratch}/p0").saveAsTable("upsert_test_patients")
-    batch = lines_df(spark, [minimal_bundle("p1")])
+    batch = lines_df(spark, [clinic_visit("p1", gender="female")])
     first = jobs.replace_patients_table(spark, "upsert_test_patients", batch, f"{scratch}/versions")
     rows = sorted((r.patient_id, r.gender) for r in spark.table("upsert_test_patients").collect())
     assert rows == [("p1", "female"), ("p9", None)]

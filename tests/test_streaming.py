@@ -8,7 +8,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from test_flatten import lines_df, minimal_bundle, odd_lines
+from test_flatten import lines_df, clinic_visit, odd_lines
 
 from fhirlake.operators import flatten as FL
 from fhirlake.streaming import jobs as S
@@ -20,8 +20,8 @@ def land(spark, landing, bodies, start):
 
 def test_ingest_resumes_and_replays_idempotently(spark, scratch):
     landing, out, chk = f"{scratch}/in", f"{scratch}/out", f"{scratch}/chk"
-    first = [minimal_bundle("p1"), "", minimal_bundle("p2")]
-    second = odd_lines() + [minimal_bundle("p1")]
+    first = [clinic_visit("p1"), "", clinic_visit("p2")]
+    second = odd_lines() + [clinic_visit("p1")]
     land(spark, landing, first, dt.datetime(2025, 1, 1))
     S.start_ingest(S.read_bundle_stream(spark, landing, 1), out, chk).awaitTermination()
     land(spark, landing, second, dt.datetime(2025, 1, 2))
@@ -41,28 +41,27 @@ def test_ingest_resumes_and_replays_idempotently(spark, scratch):
 
 def test_daily_counts_take_late_lines_into_their_day(spark, scratch):
     landing, out, chk = f"{scratch}/in", f"{scratch}/out", f"{scratch}/chk"
-    b = minimal_bundle("p1")
+    b = clinic_visit("p1")
     late = json.loads(json.dumps(b))
-    late["entry"][2]["resource"]["id"] = "e2"
+    late["entry"][0]["resource"]["id"] = "next visit"
     land(spark, landing, [b], dt.datetime(2025, 1, 1))
     S.start_updates(S.daily_encounter_counts(S.read_bundle_stream(spark, landing)), out, chk).awaitTermination()
     land(spark, landing, [late], dt.datetime(2025, 3, 1))
     S.start_updates(S.daily_encounter_counts(S.read_bundle_stream(spark, landing)), out, chk).awaitTermination()
     got = {(r.encounter_day, r.encounter_class): r.n_encounters
            for r in S.current_values(spark, out, ["encounter_day", "encounter_class"]).collect()}
-    assert got == {("2021-06-01", "ambulatory"): 2}
+    assert got == {("2019-02-28", "wellness"): 2}
 
 
 def test_patient_upsert_newest_wins_whatever_the_order(spark, scratch):
     from fhirlake.sources.schemas import PATIENTS
 
     landing, out, chk = f"{scratch}/in", f"{scratch}/out", f"{scratch}/chk"
-    newer = minimal_bundle("p1")
-    newer["entry"][0]["resource"]["gender"] = "other"
+    newer = clinic_visit("p1", gender="other")
     # the newer record lands first, the older one arrives in a later file
     land(spark, landing, [newer], dt.datetime(2025, 2, 1))
     S.start_updates(S.latest_patients_stream(S.read_bundle_stream(spark, landing)), out, chk).awaitTermination()
-    land(spark, landing, [minimal_bundle("p1")], dt.datetime(2025, 1, 1))
+    land(spark, landing, [clinic_visit("p1")], dt.datetime(2025, 1, 1))
     S.start_updates(S.latest_patients_stream(S.read_bundle_stream(spark, landing)), out, chk).awaitTermination()
     base = spark.createDataFrame([("p1", "male", None, None, None), ("p5", None, None, None, None)], PATIENTS)
     merged = S.merged_patients(base, spark.read.parquet(out))
