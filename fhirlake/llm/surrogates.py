@@ -6,7 +6,8 @@ Each distinct entity of the whole table gets one surrogate, so that mentions of
 person or account still match, whatever their case or punctuation.  A surrogate
 keeps the type, the punctuation, a card's check digit, a secret's case, and a name's
 gender and script.  Surrogates that meet, or that equal a real entity, are drawn
-again until all are distinct.  Without the key nobody can compute them.
+again until all are distinct, surnames from a pool that grows with every draw.
+Without the key nobody can compute them.
 
 Texts without a mention are not shuffled.  Defined results: null texts stay null,
 ``n_replaced`` is 0 for them and for texts without a mention; repeated rows get equal
@@ -24,8 +25,8 @@ from fhirlake.session import checkpointed
 
 KEY = "set a secret key of your own"
 
-# Forms of address by gender, and surnames by script to draw from.  For names with
-# gendered endings the two lists hold the same surnames.
+# Forms of address by gender, and surnames by script to draw from first.  For names with
+# gendered endings the two lists hold the same surnames.  Later draws join syllables.
 TITLES = {"f": ["Mrs", "Ms", "Miss", "Frau", "Mme", "Madame", "Sra", "Señora", "Госпожа"], "m": ["Mr", "Herr", "Monsieur", "Sr", "Señor", "Господин"]}
 SURNAMES = {
     ("latin", "f"): ["Alder", "Birch", "Cedar", "Hazel", "Laurel", "Linden", "Maple", "Olive", "Rowan", "Willow"],
@@ -33,6 +34,11 @@ SURNAMES = {
     ("cyrillic", "f"): ["Берёзова", "Дубова", "Кленова", "Липова", "Орехова", "Рябинова", "Соснова", "Тополева"],
     ("cyrillic", "m"): ["Берёзов", "Дубов", "Кленов", "Липов", "Орехов", "Рябинов", "Соснов", "Тополев"],
 }
+SYLLABLES = {
+    "latin": ["ba", "de", "fi", "go", "ha", "ke", "li", "mo", "na", "pe", "ri", "so", "ta", "ve", "wi", "zu"],
+    "cyrillic": ["ба", "де", "фи", "го", "ха", "ке", "ли", "мо", "на", "пе", "ри", "со", "та", "ве", "ви", "зу"],
+}
+ENDINGS = {("latin", "f"): "", ("latin", "m"): "", ("cyrillic", "f"): "нова", ("cyrillic", "m"): "нов"}
 
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}+@[\p{L}\p{N}-]{1,63}+(?:\.[\p{L}\p{N}-]{1,63}+){1,8}"
 IP = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)"
@@ -87,6 +93,12 @@ def gender_of(mention: Column) -> Column:
     return F.when(mention.rlike(r"^(?:" + "|".join(TITLES["f"]) + r")\b"), "f").otherwise("m")
 
 
+def in_syllables(drawn: Column, n: Column, script: str) -> Column:
+    """A syllable for each of the first ``n`` hexadecimal digits."""
+    known = F.array(*map(F.lit, SYLLABLES[script]))
+    return F.array_join(F.transform(letters_of(drawn.substr(F.lit(1), n)), lambda c: F.element_at(known, F.conv(c, 16, 10).cast("int") + 1)), "")
+
+
 def surrogate_of(kind: Column, entity: Column, attempt: Column, key: str) -> Column:
     """A keyed surrogate in the entity's plain form."""
     drawn = F.sha2(F.concat_ws("|", F.lit(key), kind, entity, attempt.cast("string"), F.lit(key)), 512)
@@ -99,9 +111,9 @@ def surrogate_of(kind: Column, entity: Column, attempt: Column, key: str) -> Col
     name = F.lit(None).cast("string")
     for (script, gender), surnames in SURNAMES.items():
         fits = entity.startswith(gender + " ") & (entity.rlike(r"\p{IsCyrillic}") == (script == "cyrillic"))
-        pick = lambda at: F.element_at(F.array(*map(F.lit, surnames)), (F.conv(F.substring(drawn, at, 6), 16, 10).cast("int") % len(surnames)) + 1)
-        more = F.when(attempt > 3, F.concat(F.lit("-"), pick(9), F.when(attempt > 9, F.concat(F.lit("-"), pick(17))).otherwise(""))).otherwise("")
-        name = F.when(fits, F.concat(F.lit(gender + " "), pick(1), more)).otherwise(name)
+        listed = F.element_at(F.array(*map(F.lit, surnames)), (F.conv(F.substring(drawn, 1, 6), 16, 10).cast("int") % len(surnames)) + 1)
+        built = F.concat(F.initcap(in_syllables(F.substring(drawn, 9, 120), F.least(2 * attempt + 2, F.lit(120)), script)), F.lit(ENDINGS[script, gender]))
+        name = F.when(fits, F.concat(F.lit(gender + " "), F.when(attempt == 0, listed).otherwise(built))).otherwise(name)
     return (
         F.when(kind == "email", email)
         .when(kind == "ip", F.concat_ws(".", *[octet(i) for i in range(4)]))

@@ -56,6 +56,14 @@ def test_surrogates_stay_distinct(spark):
     assert {r.surrogate for r in S.distinct_surrogates(entities, "other").collect()} != {r.surrogate for r in got}
 
 
+def test_thousands_of_surnames_get_distinct_surrogates(spark):
+    letters = [chr(97 + i) for i in range(16)]
+    names = [f"{start}{a}{b}{c}" for start in ("m N", "f N", "m Ж") for a in letters[:12] for b in letters for c in letters]
+    got = S.distinct_surrogates(spark.createDataFrame([("name", n) for n in names], "kind string, entity string")).collect()
+    assert len(got) == len(names) == len({r.surrogate for r in got}) and not {r.surrogate for r in got} & set(names)
+    assert all(r.surrogate[:2] == r.entity[:2] and ("Ж" in r.entity) == r.surrogate.endswith("в") for r in got)
+
+
 def test_given_documents_change_only_where_data_was(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     before = {r.doc_id: r.text for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
