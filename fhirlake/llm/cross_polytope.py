@@ -27,6 +27,7 @@ TABLES = 12
 PROBES = 12
 NEIGHBOURS = 20
 PART_ROWS = 10_000
+PAIRS = 100_000
 SEED = 7
 
 
@@ -51,6 +52,29 @@ def closest_axes(rows: np.ndarray, table: int, probes: int) -> np.ndarray:
     return np.argsort(-np.concatenate([turned, -turned], axis=1), axis=1, kind="stable")[:, :probes]
 
 
+def best_held(asking: pd.DataFrame, held: pd.DataFrame, width: int, k: int) -> pd.DataFrame:
+    """query_id, vec_id, score: the ``k`` best of ``held`` for each row of ``asking``, itself left out.
+
+    Equal vectors tie, and ties go to the smaller vec_id, so only the first ``k`` of them
+    and one more, in case a query is among them, can be in a result.
+    """
+    found = [pd.DataFrame({"query_id": np.zeros(0, np.int64), "vec_id": np.zeros(0, np.int64), "score": np.zeros(0)})]
+    held = held.drop_duplicates("vec_id").sort_values("vec_id")
+    rows, ids = matrix(held["embedding"], width) + 0.0, held["vec_id"].to_numpy()
+    copies = pd.Series([r.tobytes() for r in rows], dtype=object)
+    first = copies.groupby(copies).cumcount().to_numpy() <= k
+    rows, ids = rows[first], ids[first]
+    for at in range(0, len(asking) if len(ids) else 0, 500):
+        some = asking[at : at + 500]
+        own, own_ids = matrix(some["embedding"], width), some["vec_id"].to_numpy()
+        scores = own @ rows.T
+        scores[own_ids[:, None] == ids[None]] = -np.inf
+        q, v = leading(scores, k, 1e-9 * max(1.0, float(np.abs(scores[np.isfinite(scores)]).max(initial=0))))
+        exact = [np.einsum("ij,ij->i", own[q[i : i + PAIRS]], rows[v[i : i + PAIRS]]) for i in range(0, len(q), PAIRS)]
+        found.append(best(own_ids[q], ids[v], np.concatenate([np.zeros(0), *exact]), k))
+    return pd.concat(found)
+
+
 def nearest(vectors: DataFrame, queries: Column, k: int = NEIGHBOURS, tables: int = TABLES, probes: int = PROBES) -> DataFrame:
     """query_id, rank, vec_id, score: for rows where ``queries`` holds, their ``k`` nearest of all other rows found."""
     usable = vectors.where(finite("embedding") & F.exists("embedding", lambda x: x != 0)).select("vec_id", "embedding", queries.alias("asks"))
@@ -75,17 +99,7 @@ def nearest(vectors: DataFrame, queries: Column, k: int = NEIGHBOURS, tables: in
     asked = asked.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).drop("parts")
 
     def rerank(asking: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
-        found = [pd.DataFrame({"query_id": np.zeros(0, np.int64), "vec_id": np.zeros(0, np.int64), "score": np.zeros(0)})]
-        held = held.drop_duplicates("vec_id")
-        rows, ids = matrix(held["embedding"], width), held["vec_id"].to_numpy()
-        for at in range(0, len(asking) if len(held) else 0, 500):
-            some = asking[at : at + 500]
-            own, own_ids = matrix(some["embedding"], width), some["vec_id"].to_numpy()
-            scores = own @ rows.T
-            scores[own_ids[:, None] == ids[None]] = -np.inf
-            q, v = leading(scores, k, 1e-9 * max(1.0, float(np.abs(scores[np.isfinite(scores)]).max(initial=0))))
-            found.append(best(own_ids[q], ids[v], np.einsum("ij,ij->i", own[q], rows[v]), k))
-        return pd.concat(found)
+        return best_held(asking, held, width, k)
 
     by = ["bucket", "part"]
     found = asked.groupBy(by).cogroup(stored.groupBy(by)).applyInPandas(rerank, "query_id long, vec_id long, score double")

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 from fhirlake.llm import cross_polytope, impact_search
 from pyspark.sql import functions as F
@@ -67,6 +69,23 @@ def test_near_search_with_ties(spark, monkeypatch):
     assert cross_polytope.nearest(df.limit(0), F.lit(True)).count() == 0
 
 
+def test_many_copies_of_one_vector_fit_in_memory():
+    rng = np.random.default_rng(3)
+    one, others = rng.normal(size=64), rng.normal(size=(50, 64))
+    held = pd.DataFrame({"vec_id": range(10_050), "embedding": [*[one] * 10_000, *others]}).sample(frac=1, random_state=1)
+    asking = held[held["vec_id"] < 500]
+    tracemalloc.start()
+    got = cross_polytope.best_held(asking, held, 64, 20)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 200e6, peak
+    scores = others @ one
+    better = [10_000 + int(i) for i in np.argsort(-scores) if scores[i] > one @ one]
+    for q, found in got.groupby("query_id"):
+        assert found["vec_id"].tolist() == (better + [i for i in range(21) if i != q])[:20]
+    assert got["query_id"].nunique() == 500
+
+
 @pytest.mark.parametrize("tables", ["sf0.001", "sf0.1"])
 def test_given_embeddings(spark, tables):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], tables)
