@@ -5,12 +5,15 @@ come after them; otherwise the order of turns holds.  Arguments are checked agai
 declared parameters of the tool.  The JSON has sorted keys at every depth and no spaces.
 DataFrame and SQL functions only.
 
-Defined results: of calls (or results) with the same identifier in a conversation, the
-first by turn counts, and of those the least.  ``problem`` is null for a sound call, else
-the first of: ``result without call``, ``unknown tool``, ``arguments are no object``,
+Defined results: exact copies of a row count once.  Of different calls (or results) with
+the same identifier in a conversation, the first by turn links, and of those the least; a
+row without a turn comes last.  The others, and those without an identifier or a
+conversation, never link and get rows of their own behind the conversation's other rows.
+``problem`` is null for a sound call, else the first of: ``no identifier``, ``repeated
+identifier``, ``result without call``, ``unknown tool``, ``arguments are no object``,
 ``missing: ...``, ``undeclared: ...``, ``wrong type: ...``, ``waits for itself``,
-``no result``.  A call that waits for an unknown one doesn't wait.  Null identifiers
-never link.
+``no result``.  A call that waits for an unknown one doesn't wait.  ``step`` is null
+without a conversation.
 """
 
 from __future__ import annotations
@@ -25,10 +28,12 @@ KEY = ["conv_id", "call_id"]
 JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "BIGINT": "integer", "DOUBLE": "number", "DECIMAL": "number", "ARRAY": "array", "OBJECT": "object", "VOID": "null"}
 
 
-def first_of_each(rows: DataFrame, *columns: str) -> DataFrame:
-    """The first row by turn of each identifier."""
-    least = F.min(F.struct("turn", *columns)).alias("least")
-    return rows.where("call_id is not null and conv_id is not null").groupBy(KEY).agg(least).select(*KEY, "least.*")
+def first_and_others(rows: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame]:
+    """The first row by turn of each identifier, and all different rows besides."""
+    rows = rows.select(*KEY, "turn", *columns)
+    least = F.min(F.struct(F.isnull("turn").alias("late"), "turn", *columns)).alias("least")
+    first = rows.where("call_id is not null and conv_id is not null").groupBy(KEY).agg(least).select(*KEY, "least.*").drop("late")
+    return first, rows.subtract(first)
 
 
 def depths(calls: DataFrame) -> DataFrame:
@@ -82,13 +87,15 @@ def argument_faults(calls: DataFrame, tools: DataFrame) -> DataFrame:
 
 
 def linked_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:
-    """conv_id, step, call_id, problem and message, a row for each call and each result without one.
+    """conv_id, step, call_id, problem and message, a row for each call and each result that links to none.
 
     ``calls``: conv_id, turn, call_id, name, arguments (JSON), waits_for (identifiers).
     ``results``: conv_id, turn, call_id, content.  ``tools``: name, parameter, type, required.
     """
-    calls = first_of_each(calls, "name", "arguments", "waits_for").withColumn("args", F.try_parse_json("arguments"))
-    results = first_of_each(results, "content").withColumnRenamed("turn", "result_turn").withColumn("answered", F.lit(True))
+    calls, other_calls = first_and_others(calls, "name", "arguments", "waits_for")
+    results, other_results = first_and_others(results, "content")
+    calls = calls.withColumn("args", F.try_parse_json("arguments"))
+    results = results.withColumnRenamed("turn", "result_turn").withColumn("answered", F.lit(True))
     ordered = depths(calls.select(*KEY, "waits_for"))
     linked = calls.join(argument_faults(calls, tools), KEY, "left").join(ordered, KEY, "left").withColumn("called", F.lit(True)).join(results, KEY, "full")
     problem = (
@@ -98,5 +105,12 @@ def linked_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) ->
         .when(F.isnull("answered"), "no result")
     )
     message = F.to_json(F.struct(F.col("args").alias("arguments"), F.col("call_id").alias("id"), "name", F.col("content").alias("result")))
-    order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("depth"), F.coalesce("turn", "result_turn"), "call_id")
-    return linked.select("conv_id", F.row_number().over(order).alias("step"), "call_id", problem.alias("problem"), message.alias("message"))
+    linked = linked.select(*KEY, "depth", F.coalesce("turn", "result_turn").alias("turn"), problem.alias("problem"), message.alias("message"))
+    others = other_calls.withColumn("args", F.try_parse_json("arguments")).unionByName(other_results, allowMissingColumns=True)
+    unlinked = F.when(F.isnull("conv_id") | F.isnull("call_id"), "no identifier").otherwise("repeated identifier")
+    others = others.select(*KEY, F.lit(None).cast("int").alias("depth"), "turn", unlinked.alias("problem"), message.alias("message"))
+    last = F.col("problem").isin("no identifier", "repeated identifier")
+    spread = F.when(F.isnull("conv_id"), F.xxhash64("message"))  # rows without a conversation have no order and needn't meet
+    order = Window.partitionBy("conv_id", spread).orderBy(F.coalesce(last, F.lit(False)), F.asc_nulls_last("depth"), F.asc_nulls_last("turn"), "call_id", "message")
+    step = F.when(F.col("conv_id").isNotNull(), F.row_number().over(order))
+    return linked.union(others).select("conv_id", step.alias("step"), "call_id", "problem", "message")

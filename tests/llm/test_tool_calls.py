@@ -33,7 +33,11 @@ def tables(spark, calls=CALLS, results=RESULTS):
 
 
 def test_links_order_and_checks(spark):
-    got = {(r.conv_id, r.call_id): r for r in linked_tool_calls(*tables(spark)).collect()}
+    rows = linked_tool_calls(*tables(spark)).collect()
+    apart = [r for r in rows if r.problem in ("no identifier", "repeated identifier")]
+    assert sorted((r.conv_id, r.call_id or "", r.problem) for r in apart) == [(1, "", "no identifier"), (1, "y", "repeated identifier"), (3, "", "no identifier")]
+    got = {(r.conv_id, r.call_id): r for r in rows if r not in apart}
+    assert len(got) + len(apart) == len(rows)
     assert {k: r.problem for k, r in got.items()} == {
         (1, "x"): None, (1, "y"): None, (1, "z"): "wrong type: a", (1, "m"): "missing: b", (1, "u"): "undeclared: c", (1, "n"): "unknown tool",
         (1, "j"): "arguments are no object", (1, "lost"): "result without call", (2, "p"): "waits for itself", (2, "q"): "waits for itself", (2, "r"): "no result",
@@ -48,3 +52,15 @@ def test_empty_and_repeated_rows(spark):
     assert linked_tool_calls(*tables(spark, [], [])).count() == 0
     once, twice = linked_tool_calls(*tables(spark)), linked_tool_calls(*tables(spark, CALLS * 2, RESULTS * 2))
     assert set(once.collect()) == set(twice.collect()) and twice.count() == once.count()
+
+
+def test_every_call_and_result_has_a_row(spark):
+    calls = [(1, 1, "a", "add", '{"a":1,"b":1}', []), (1, None, "a", "add", '{"a":2,"b":2}', []), (1, None, None, "add", '{"a":3,"b":3}', []), (None, 1, "a", "add", '{"a":4,"b":4}', [])]
+    results = [(1, 2, "a", "first"), (1, 3, "a", "second"), (1, 3, "a", "second"), (1, None, None, "third"), (None, None, "a", "fourth")]
+    got = linked_tool_calls(*tables(spark, calls, results)).collect()
+    said = {(json.loads(r.message).get("arguments", {}).get("a"), json.loads(r.message).get("result")): (r.conv_id, r.call_id, r.problem) for r in got}
+    assert len(got) == 7 and said == {
+        (1, "first"): (1, "a", None), (2, None): (1, "a", "repeated identifier"), (3, None): (1, None, "no identifier"), (4, None): (None, "a", "no identifier"),
+        (None, "second"): (1, "a", "repeated identifier"), (None, "third"): (1, None, "no identifier"), (None, "fourth"): (None, "a", "no identifier"),
+    }
+    assert sorted(r.step for r in got if r.conv_id) == [1, 2, 3, 4, 5] and all(r.step is None for r in got if r.conv_id is None)
