@@ -1,11 +1,13 @@
 """Personal data replaced by keyed surrogates of the same type, with DataFrame functions only.
 
 Found are e-mail addresses, phone numbers, IPv4 addresses, payment cards that pass
-their check digit, long hexadecimal secrets, and surnames behind a form of address.
+their check digit, long hexadecimal secrets, and names behind a form of address.
+Phone numbers have a country code or are grouped; a bare run of digits can be any number.
 Each distinct entity of the whole table gets one surrogate, so that mentions of one
 person or account still match, whatever their case or punctuation.  A surrogate
 keeps the type, the punctuation, a card's check digit, a secret's case, and a name's
-gender and script.  Surrogates that meet, or that equal a real entity, are drawn
+gender and script.  Mentions of a name meet by its last word; the words before it are
+replaced one by one.  Surrogates that meet, or that equal a real entity, are drawn
 again until all are distinct, surnames from a pool that grows with every draw.
 Without the key nobody can compute them.
 
@@ -42,49 +44,78 @@ ENDINGS = {("latin", "f"): "", ("latin", "m"): "", ("cyrillic", "f"): "нова"
 
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}+@[\p{L}\p{N}-]{1,63}+(?:\.[\p{L}\p{N}-]{1,63}+){1,8}"
 IP = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)"
-PHONE = r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}(?!\d)"
-CARD = r"(?<![\d.-])[3-6]\d{3}(?:[ -]?\d{4}){3}(?!\d)"
+# Country codes of more than a digit, a digit of a number with what may stand before it, and the
+# three ways to write a number: with a country code, with a leading zero (but no date), in known groups.
+COUNTRY = r"(?>2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9]\d\d)"
+DIGIT = r"(?:[ ./-]?\(?\d\)?)"
+ABROAD = rf"(?:\+|00(?=[ .-]?\d{{1,3}}[ ./(-]))[ .-]?(?:[17]{DIGIT}{{10}}|{COUNTRY}(?: ?\(0\))?{DIGIT}{{7,11}})(?!\d)"
+TRUNK = rf"(?<![\d.,-])(?!\d\d(?<sign>[./-])\d\d\k<sign>\d{{2,4}}(?![./-]?\d))(?=\(?\d{{2,5}}[) ./-])\(?0[1-9]\)?{DIGIT}{{7,9}}(?!\d)"
+GROUPED = (
+    r"(?:(?:\(\d{3}\) ?|\d{3}[ .-])(?:\d{3}[ .-]\d{4}|\d{3}[ -]\d\d[ -]\d\d)"
+    r"|(?<![.,-])[6-9]\d(?: \d{3}|\d(?: \d\d))(?: \d\d){2})(?!\d)"
+)
+PHONE = rf"(?<![\d+])(?:{ABROAD}|{TRUNK}|{GROUPED})"
+# Unbroken, in fours with up to three digits more, or in the groups of shorter and longer cards.
+CARD = (
+    r"(?<![\d.-])(?:(?:[2-6]\d{11,18}|1\d{14}|[7-9]\d{15,18})(?!\d)|(?:2[2-7]|[3-9]\d)\d\d(?:[ -]?\d{4}){3}(?:[ -]\d{1,3})?(?!\d)"
+    r"|[1-6]\d{3}[ -]\d{6}[ -]\d{4,5}(?!\d)|4\d{3}(?:[ -]\d{3}){3}(?!\d)|[56]\d{3}[ -]\d{4}[ -]\d{4,7}(?!\d)|[56]\d{5}[ -]\d{13}(?!\d))"
+)
 SECRET = r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![0-9A-Za-z])"
-NAME = r"\b(?:" + "|".join(t for some in TITLES.values() for t in some) + r")\.? \p{Lu}\p{L}{1,40}"
+TITLE = r"\b(?:" + "|".join(t for some in TITLES.values() for t in some) + r")\.?"
+WORD = rf"(?!{TITLE} )\p{{Lu}}[\p{{L}}\p{{M}}]{{1,40}}+(?:['’-]\p{{Lu}}[\p{{L}}\p{{M}}]{{1,40}}+){{0,3}}+|\p{{Lu}}['’]\p{{Lu}}[\p{{L}}\p{{M}}]{{1,40}}+(?:-\p{{L}}{{1,40}}+)?+"
+BETWEEN = r"\p{Lu}\.|(?:von|van|vom|zu|zur|de|del|della|der|den|di|da|do|dos|du|la|le|los|las|y|bin|al|el|ten|ter)(?= )"
+NAME = rf"{TITLE} (?:(?:{WORD}|{BETWEEN}) ?(?<=[ .])){{0,8}}(?:{WORD})"
 ANY = "|".join([EMAIL, IP, PHONE, CARD, SECRET, NAME])
-HINT = r"@|\d\.\d|\d{3}|[0-9a-fA-F]{32}|" + NAME
+HINT = r"@|\d\.\d|\d{3}|\d\d[ ./()-]{1,2}\d|[0-9a-fA-F]{32}|" + TITLE + r" \p{L}"
 
 
 def letters_of(text: Column) -> Column:
     return F.split(text, "")
 
 
-def passes_check_digit(digits: Column) -> Column:
-    """The Luhn sum of 16 digits."""
-    values = F.transform(letters_of(digits), lambda c, i: _luhn(c.cast("int"), i % 2 == 0))
-    return F.aggregate(values, F.lit(0), lambda a, x: a + x) % 10 == 0
+def luhn_sum(digits: Column, n: Column) -> Column:
+    """The Luhn sum of the first digits of a number that has ``n``."""
+    values = F.transform(letters_of(digits), lambda c, i: _luhn(c.cast("int"), (n - i) % 2 == 0))
+    return F.aggregate(values, F.lit(0), lambda a, x: a + x)
 
 
 def _luhn(digit: Column, doubled: Column) -> Column:
     return F.when(doubled, F.when(digit > 4, digit * 2 - 9).otherwise(digit * 2)).otherwise(digit)
 
 
+def card_in(mention: Column) -> Column:
+    """The digits of a card: all, or the first 16 where a date or code follows; null if neither passes the check digit."""
+    digits = F.regexp_replace(mention, r"\D", "")
+    first = F.substring(digits, 1, 16)
+    return F.when(luhn_sum(digits, F.length(digits)) % 10 == 0, digits).when(mention.rlike(r"[ -]\d{1,3}$") & (luhn_sum(first, F.length(first)) % 10 == 0), first)
+
+
+def phone_in(mention: Column) -> Column:
+    """The digits of a phone number without country code and leading zero."""
+    own = F.regexp_replace(mention, rf"^(?:\+|00)[ .-]?(?:[17]|{COUNTRY})", "")
+    return F.regexp_replace(F.regexp_replace(own, r"\D", ""), "^0", "")
+
+
 def kind_of(mention: Column) -> Column:
     """The type of a mention; null where a number only looks like a card."""
-    digits = F.regexp_replace(mention, r"\D", "")
     return (
         F.when(mention.contains("@"), "email")
         .when(mention.rlike(f"^(?:{NAME})$"), "name")
         .when(mention.rlike(f"^(?:{SECRET})$") & mention.rlike("[a-fA-F]|^.{32}"), "secret")
         .when(mention.rlike(f"^(?:{IP})$"), "ip")
         .when(mention.rlike(f"^(?:{PHONE})$"), "phone")
-        .when(passes_check_digit(digits), "card")
+        .when(mention.rlike(f"^(?:{CARD})$") & card_in(mention).isNotNull(), "card")
     )
 
 
 def entity_of(mention: Column, kind: Column) -> Column:
     """What mentions of one entity have in common."""
-    of_name = F.concat(gender_of(mention), F.lit(" "), F.regexp_extract(mention, r"(\p{L}+)$", 1))
+    of_name = F.concat(gender_of(mention), F.lit(" "), F.initcap(F.regexp_extract(mention, "([^ ]+)$", 1)))
     return (
         F.when(kind.isin("email", "secret"), F.lower(mention))
         .when(kind == "name", of_name)
-        .when(kind == "phone", F.right(F.regexp_replace(mention, r"\D", ""), F.lit(10)))
-        .when(kind == "card", F.regexp_replace(mention, r"\D", ""))
+        .when(kind == "phone", phone_in(mention))
+        .when(kind == "card", card_in(mention))
         .otherwise(mention)
     )
 
@@ -106,8 +137,8 @@ def surrogate_of(kind: Column, entity: Column, attempt: Column, key: str) -> Col
     letters = F.translate(drawn, "0123456789abcdef", "bdfghklmnprstvae")
     octet = lambda i: F.conv(F.substring(drawn, 2 * i + 1, 2), 16, 10)
     email = F.concat(F.substring(letters, 1, 12), F.lit("."), F.substring(digits, 60, 2), F.lit("@mail"), F.substring(digits, 70, 1), F.lit(".example.org"))
-    card = F.concat(F.substring(entity, 1, 1), F.substring(digits, 1, 14))
-    total = F.aggregate(F.transform(letters_of(card), lambda c, i: _luhn(c.cast("int"), i % 2 == 0)), F.lit(0), lambda a, x: a + x)
+    card = F.concat(F.substring(entity, 1, 1), digits.substr(F.lit(1), F.length(entity) - 2))
+    total = luhn_sum(card, F.length(entity))
     name = F.lit(None).cast("string")
     for (script, gender), surnames in SURNAMES.items():
         fits = entity.startswith(gender + " ") & (entity.rlike(r"\p{IsCyrillic}") == (script == "cyrillic"))
@@ -117,7 +148,7 @@ def surrogate_of(kind: Column, entity: Column, attempt: Column, key: str) -> Col
     return (
         F.when(kind == "email", email)
         .when(kind == "ip", F.concat_ws(".", *[octet(i) for i in range(4)]))
-        .when(kind == "phone", F.substring(digits, 1, 10))
+        .when(kind == "phone", digits.substr(F.lit(1), F.length(entity)))
         .when(kind == "card", F.concat(card, ((10 - total % 10) % 10).cast("string")))
         .when(kind == "secret", F.substring(drawn, 1, 128).substr(F.lit(1), F.length(entity)))
         .otherwise(name)
@@ -140,11 +171,23 @@ def distinct_surrogates(entities: DataFrame, key: str = KEY) -> DataFrame:
         now = checkpointed(now.join(lost, ["kind", "entity"], "left").select("kind", "entity", (F.col("attempt") + F.coalesce("lost", F.lit(0))).alias("attempt")))
 
 
-def written_like(mention: Column, kind: Column, surrogate: Column) -> Column:
+def words_before(mention: Column, key: str) -> Column:
+    """The form of address and, with capitalised words replaced, what stands between it and the last word."""
+    title, rest = F.regexp_extract(mention, f"^({TITLE} )", 1), F.regexp_extract(mention, f"^{TITLE} ((?:.* )?)[^ ]+$", 1)
+
+    def other(word: Column) -> Column:
+        drawn = F.sha2(F.concat_ws("|", F.lit(key), F.lit("word"), F.initcap(word), F.lit(key)), 256)
+        made = F.when(word.rlike(r"\p{IsCyrillic}"), in_syllables(drawn, F.lit(4), "cyrillic")).otherwise(in_syllables(drawn, F.lit(4), "latin"))
+        return F.when(word.rlike(r"^\p{Lu}\.$"), F.concat(F.upper(F.substring(made, 1, 1)), F.lit("."))).when(word.rlike(r"^\p{Lu}"), F.initcap(made)).otherwise(word)
+
+    return F.concat(title, F.array_join(F.transform(F.split(rest, " "), other), " "))
+
+
+def written_like(mention: Column, kind: Column, surrogate: Column, key: str) -> Column:
     """The surrogate in the format of one mention."""
     digits = F.regexp_replace(mention, r"\D", "")
-    ahead = F.greatest(F.length(digits) - F.length(surrogate), F.lit(0))
-    whole = F.concat(F.substring(digits, F.lit(1), ahead), surrogate)
+    ahead = F.when(kind == "phone", F.length(digits) - F.length(surrogate)).otherwise(0)
+    whole = F.concat(digits.substr(F.lit(1), ahead), surrogate, digits.substr(ahead + F.length(surrogate) + 1, F.length(digits)))
     start = F.struct(F.lit("").alias("text"), F.lit(1).alias("at"))
     filled = F.aggregate(
         letters_of(mention),
@@ -157,7 +200,7 @@ def written_like(mention: Column, kind: Column, surrogate: Column) -> Column:
     same_case = F.when(shouted, F.upper(surrogate)).otherwise(surrogate)
     return (
         F.when(kind.isin("phone", "card"), filled)
-        .when(kind == "name", F.concat(F.regexp_extract(mention, r"^(.* )\p{L}+$", 1), F.substring(surrogate, 3, 200)))
+        .when(kind == "name", F.concat(words_before(mention, key), F.substring(surrogate, 3, 200)))
         .otherwise(same_case)
     )
 
@@ -170,7 +213,7 @@ def replace_personal_data(documents: DataFrame, key: str = KEY) -> DataFrame:
     mentions = documents.select(row, F.explode(found).alias("mention")).distinct().withColumn("kind", kind_of(F.col("mention")))
     mentions = checkpointed(mentions.where("kind is not null").withColumn("entity", entity_of(F.col("mention"), F.col("kind"))))
     given = distinct_surrogates(mentions, key)
-    new = mentions.join(given, ["kind", "entity"]).withColumn("new", written_like(F.col("mention"), F.col("kind"), F.col("surrogate")))
+    new = mentions.join(given, ["kind", "entity"]).withColumn("new", written_like(F.col("mention"), F.col("kind"), F.col("surrogate"), key))
     by_text = new.groupBy("_row").agg(F.map_from_entries(F.collect_set(F.struct("mention", "new"))).alias("_new"))
 
     marked = F.col("text").rlike(HINT) & F.col("text").rlike(ANY)

@@ -46,6 +46,31 @@ def test_types_formats_and_coreference(spark):
     assert "bob" not in of[8].text and of[8].text.startswith("x x ") and len(of[8].text) > 120_000
 
 
+PHONES = ["555 123 4567", "+44 20 7946 0958", "+44 (0)20 7946 0958", "020 7946 0958", "01 23 45 67 89", "+33 1 23 45 67 89", "+1 212 555 0199", "0049 30 1234567", "8 (495) 123-45-67", "+74951234567", "612 34 56 78"]
+CARDS = ["378282246310005", "3782 822463 10005", "30569309025904", "4222222222222", "2223003122003222", "2223 0031 2200 3222", "6304000000000000", "6205500000000000004", "4111 1111 1111 1111 123"]
+NAMES = ["Mr John Smith", "Mr. J. R. Smith", "Frau Anna von Stein-Berg", "Mrs Mary Ann O'Brien", "Господин Иван Петров"]
+NEITHER = ["01.02.2024 12 30 45", "2024-01-02 10 20 30", "1700000000000", "912 345 678", "9780306406157", "ISBN 0306406152", "Mr and Mrs"]
+
+
+def test_all_forms_of_phones_cards_and_names(spark):
+    texts = [f"See {x}, please." for x in PHONES + CARDS + NAMES + NEITHER]
+    got = S.replace_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    after = {texts[r.doc_id][4:-9]: r.text[4:-9] for r in got}
+    shape = lambda x: re.sub(r"\d", "0", x)
+    for x in PHONES + CARDS:
+        assert after[x] != x and shape(after[x]) == shape(x), (x, after[x])
+    for x in CARDS[:-1]:
+        assert luhn(x) and luhn(after[x]), (x, after[x])
+    assert after[CARDS[-1]].endswith(" 123") and luhn(after[CARDS[-1]][:-4])
+    assert re.sub(r"\D", "", after[CARDS[0]]) == re.sub(r"\D", "", after[CARDS[1]])
+    assert len({re.sub(r"\D", "", after[x])[-10:] for x in PHONES[1:4]}) == 1 and after[PHONES[4]][1:] == after[PHONES[5]][4:]
+    for x in NAMES:
+        left = set(re.findall(r"\w+", x)) & set(re.findall(r"\w+", after[x]))
+        assert left <= {"Mr", "Frau", "von", "Mrs", "Господин", "J", "R"}, (x, after[x])
+    assert after[NAMES[0]].split()[-1] == after[NAMES[1]].split()[-1]
+    assert [after[x] for x in NEITHER] == NEITHER
+
+
 def test_surrogates_stay_distinct(spark):
     names = [("name", f"m Name{chr(97 + i % 26)}{chr(97 + i // 26)}") for i in range(60)] + [("phone", f"{i:010d}") for i in range(50)]
     entities = spark.createDataFrame(names + names[:5], "kind string, entity string")
