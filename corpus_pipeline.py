@@ -25,9 +25,15 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates."""
-    first = simhash.near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.select(COLUMNS).join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """The document with the smallest id of each group of near-duplicates; one without an id only if none has any.
+
+    Different texts that share an id, or have none, count as documents of their own.
+    """
+    keyed = docs.select(COLUMNS).withColumn("_row", F.xxhash64("doc_id", "text"))
+    groups = simhash.near_duplicate_groups(keyed.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id").distinct()
+    order = F.struct(F.isnull("doc_id").alias("late"), "doc_id", "_row")
+    first = groups.join(keyed.select("_row", "doc_id").distinct(), "_row").groupBy("component_id").agg(F.min(order).alias("first")).select("first._row")
+    return keyed.join(first, "_row", "left_semi").dropDuplicates(["_row", "doc_id"]).select(COLUMNS)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -22,6 +22,14 @@ def test_stages(spark):
     assert counts[2] == counts[1] and counts[3] == counts[4] > 0
 
 
+def test_near_duplicates_without_or_with_shared_ids(spark):
+    one, two, three = (" ".join(f"{w}{i}" for i in range(60)) for w in ("oak", "elm", "fir"))
+    rows = [(None, one), (None, one), (None, two), (7, two), (5, two), (7, three), (9, three)]
+    docs = spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    got = corpus_pipeline.one_of_each_group(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in got) == [(0, one), (5, two), (7, three)]
+
+
 def test_run(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     assert corpus_pipeline.run(spark, folder).count() > 0
