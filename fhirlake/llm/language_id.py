@@ -181,11 +181,19 @@ class LanguageModel:
 
 
 def bounded_sample(labelled: DataFrame, key: str, most: int) -> DataFrame:
-    """About ``most`` rows, chosen by a hash of ``key``, so that a rerun takes the same ones."""
-    n = labelled.count()
-    if n <= most:
+    """About ``most`` rows, chosen by a hash of ``key``, so that a rerun takes the same ones.
+
+    Each language has an equal share of them; what a rare one leaves over goes to the others.
+    """
+    sizes = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    if sum(sizes.values()) <= most:
         return labelled
-    return labelled.where(F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1_000_000)) < int(1e6 * most / n))
+    left, chance = most, {}
+    for at, (lang, n) in enumerate(sorted(sizes.items(), key=lambda x: (x[1], x[0]))):
+        taken = min(n, max(1, left // (len(sizes) - at)))
+        left, chance[lang] = left - taken, taken / n
+    share = F.create_map(*[F.lit(x) for pair in chance.items() for x in pair])[F.col("lang")]
+    return labelled.where(F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1 << 40)) < share * float(1 << 40))
 
 
 def word_counts(labelled: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import os
 
 import numpy as np
 import pytest
-from fhirlake.llm.language_id import TYPICAL, Lattice, LanguageModel, Vocabulary, document_languages, fit, identify
+from fhirlake.llm.language_id import TYPICAL, Lattice, LanguageModel, Vocabulary, bounded_sample, document_languages, fit, identify
 
 
 def weights(pieces: list[str], seed: int = 1) -> np.ndarray:
@@ -69,3 +69,9 @@ def test_held_out_accuracy(spark, tables):
     labels = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang").where("lang is not null").distinct()
     found = document_languages(spark, folder).where("held_out and lang_pred <> 'und'").join(labels, "doc_id")
     assert found.selectExpr("avg(int(lang = lang_pred))").first()[0] > 0.95
+
+
+def test_sample_keeps_rare_languages(spark):
+    labelled = spark.range(20_020).selectExpr("id as doc_id", "if(id < 20, 'is', if(id % 2 = 0, 'en', 'de')) as lang")
+    n = {r.lang: r["count"] for r in bounded_sample(labelled, "doc_id", 1000).groupBy("lang").count().collect()}
+    assert n["is"] == 20 and 400 < n["en"] < 580 and 400 < n["de"] < 580
