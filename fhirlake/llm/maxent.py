@@ -41,7 +41,9 @@ END = b""
 """Stands for the end of a text; no word is empty."""
 TABLE_ROWS = 1 << 14
 PARTS = 12
-ROUNDS = 15
+ROUNDS = 10
+STEP = 0.5
+"""Share of the logarithm of observed over expected that an update adds; three weights share each context."""
 HOLD = 2.0
 """Counts added on both sides of an update, so that rare contexts stay close to what their parts say."""
 GROUP_CHARS = 4 << 20
@@ -193,6 +195,8 @@ def fit_weights(trigrams: DataFrame, kinds: int, rounds: int = ROUNDS) -> tuple[
 
     def sums(weights: np.ndarray | None) -> np.ndarray:
         """Per row and class the observed count, or the one expected with ``weights``."""
+        # Half precision is enough for a step, and keeps what each round leaves on the executors small.
+        shared = None if weights is None else trigrams.sparkSession.sparkContext.broadcast(weights.astype(np.float16))
 
         def part(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             got = pd.concat([pd.DataFrame({"earlier": [], "before": [], "class": [], "n": []}, dtype=np.int64), *batches])
@@ -200,14 +204,16 @@ def fit_weights(trigrams: DataFrame, kinds: int, rounds: int = ROUNDS) -> tuple[
             seen = np.zeros((len(contexts), kinds))
             seen[of, got["class"].to_numpy(np.int64)] = got["n"]
             rows = rows_of(contexts // (kinds + 1), contexts % (kinds + 1))
-            if weights is not None:
-                seen = np.exp(log_softmax(weights, bias, rows)) * seen.sum(axis=1, keepdims=True)
+            if shared:
+                seen = np.exp(log_softmax(shared.value.astype(np.float32), bias, rows)) * seen.sum(axis=1, keepdims=True)
             touched, to = np.unique(np.concatenate(rows), return_inverse=True)
             total = np.zeros((len(touched), kinds))
             np.add.at(total, to, np.concatenate([seen] * len(rows)))
             yield pd.DataFrame({"row": touched, "total": [t.tobytes() for t in total.astype(np.float32)]})
 
         found = trigrams.mapInPandas(part, "row int, total binary").toPandas()
+        if shared:
+            shared.destroy()
         total = np.zeros((TABLE_ROWS, kinds))
         if len(found):
             np.add.at(total, found["row"].to_numpy(), np.frombuffer(b"".join(found["total"]), np.float32).reshape(-1, kinds))
@@ -215,7 +221,7 @@ def fit_weights(trigrams: DataFrame, kinds: int, rounds: int = ROUNDS) -> tuple[
 
     weights, observed = np.zeros((TABLE_ROWS, kinds), np.float32), sums(None)
     for _ in range(rounds):
-        weights += (np.log((observed + HOLD) / (sums(weights) + HOLD)) / 3).astype(np.float32)
+        weights += (STEP * np.log((observed + HOLD) / (sums(weights) + HOLD))).astype(np.float32)
     return bias, weights
 
 
