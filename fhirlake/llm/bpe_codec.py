@@ -25,9 +25,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fhirlake.llm.bpe import Merges, spelled
-from fhirlake.llm.texts import grouped, portioned, tokenizer_path
+from fhirlake.llm.texts import grouped, in_small_batches, portioned, tokenizer_path
 
-CHUNKS_HELD = 600_000
+BYTES_HELD = 48 << 20
+"""About the memory that a worker may fill with chunks whose tokens it knows."""
+ENTRY_BYTES = 200
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 SEPARATORS = re.compile("[\x1c-\x1f]")
 CHUNKS = re.compile(r"[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
@@ -49,7 +51,7 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.known = {text: [i] for text, i in self.merges.special.items()}
+        self.known, self.held = {text: [i] for text, i in self.merges.special.items()}, 0
 
     def propose(self, word: str) -> list[int]:
         """The longest tokens from the left."""
@@ -81,12 +83,12 @@ class Encoder:
         return proposed
 
     def _learn(self, chunks: list[str]) -> None:
-        if len(self.known) + len(chunks) > CHUNKS_HELD:
-            self._forget()
         split = [WORDS.findall(unicodedata.normalize("NFC", c).replace("Σ", "σ").lower()) for c in chunks]
         words = sorted({w for found in split for w in found})
         tokens = dict(zip(words, self.encode_words([spelled(w) for w in words]), strict=True))
-        self.known.update((c, [t for w in found for t in tokens[w]]) for c, found in zip(chunks, split, strict=True))
+        for c, found in zip(chunks, split, strict=True):
+            self.known[c] = [t for w in found for t in tokens[w]]
+            self.held += ENTRY_BYTES + len(c) + 8 * len(self.known[c])
 
     def _chunks(self, text: str) -> list[str]:
         parts = self.special.split(text) if self.special and self.special.search(text) else [text]
@@ -106,9 +108,9 @@ class Encoder:
         for group in grouped(texts):
             for held in portioned(group):
                 chunks = [(base + of, self._chunks(text)) for of, text in held]
+                if self.held > BYTES_HELD:
+                    self._forget()
                 new = {c for _, found in chunks for c in found if c not in self.known}
-                if len(self.known) + len(new) > CHUNKS_HELD:
-                    new = {c for _, found in chunks for c in found if c not in self.merges.special}
                 if new:
                     self._learn(sorted(new))
                 for of, found in chunks:
@@ -134,37 +136,34 @@ def encoded(documents: DataFrame, file: str, text: str = "text") -> DataFrame:
                 ids[of].append(np.fromiter((t for tokens in found for t in tokens), np.int32))
             yield pd.Series([np.concatenate(x) if x else np.zeros(0, np.int32) for x in ids], dtype=object)
 
-    return documents.withColumn("ids", encode(F.col(text)))
+    return in_small_batches(documents).withColumn("ids", encode(F.col(text)))
 
 
-def with_digests(documents: DataFrame, file: str, ids: str = "ids") -> DataFrame:
-    """``documents`` with ``digests``: SHA-256 of the ids in decimal, and of the text that they decode to."""
+def with_digests(documents: DataFrame, file: str, text: str = "text") -> DataFrame:
+    """``documents`` with ``encoding``: n_tokens, and SHA-256 of the ids in decimal and of the text that they decode to.
+
+    Tokens go into the digests portion by portion; they are never held for a whole text.
+    """
     encoder = Encoder(file)
 
-    @F.pandas_udf("ids_sha256 string, decoded_sha256 string")
-    def digest(arrays: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digest(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         if encoder.merges is None:
             encoder._open()
-        size = max(encoder.tokens) + 1
-        written = np.array([str(i) for i in range(size)], object)
-        spelt = np.array([encoder.tokens.get(i, "") for i in range(size)], object)
-        for batch in arrays:
-            rows = []
-            for found in batch:
-                both = hashlib.sha256(), hashlib.sha256()
-                for at in range(0, len(found), 1 << 18):
-                    some = np.asarray(found[at : at + (1 << 18)], np.int64)
-                    for sha, names in zip(both, (written, spelt), strict=True):
-                        sha.update(((" " if at else "") + " ".join(names[some].tolist())).encode())
-                rows.append([sha.hexdigest() for sha in both])
-            yield pd.DataFrame(rows, columns=["ids_sha256", "decoded_sha256"])
-
-    return documents.withColumn("digests", digest(F.col(ids)))
+        written = {i: str(i) for i in encoder.tokens}
+        for batch in texts:
+            counts, digests = [0] * len(batch), [(hashlib.sha256(), hashlib.sha256()) for _ in batch]
+            for of, found in encoder.encode(batch):
+                ids = [t for tokens in found for t in tokens]
+                for sha, names in zip(digests[of], (written, encoder.tokens), strict=True):
+                    sha.update(((" " if counts[of] and ids else "") + " ".join(map(names.__getitem__, ids))).encode())
+                counts[of] += len(ids)
+            yield pd.DataFrame([(n, a.hexdigest(), b.hexdigest()) for n, (a, b) in zip(counts, digests, strict=True)], columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return in_small_batches(documents).withColumn("encoding", digest(F.col(text)))
 
 
 def document_encodings(spark: SparkSession, folder: str) -> DataFrame:
     """doc_id, n_tokens, ids_sha256 and decoded_sha256 for every row of ``documents``."""
-    file = tokenizer_path("word_bpe_49k.json")
-    documents = encoded(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"), file)
-    found = with_digests(documents.select("doc_id", "ids"), file)
-    return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "digests.ids_sha256", "digests.decoded_sha256")
+    documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    return with_digests(documents, tokenizer_path("word_bpe_49k.json")).select("doc_id", "encoding.*")

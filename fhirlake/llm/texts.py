@@ -5,6 +5,11 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable, Iterator
 
+from pyspark.sql import DataFrame
+
+BATCH_ROWS = 1_000
+"""Texts that pass to a Python worker at once; they may be long."""
+
 PORTION = 1 << 20
 """Characters handled at once, so that a very long text needs no more memory than a short one."""
 
@@ -17,6 +22,12 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def in_small_batches(documents: DataFrame) -> DataFrame:
+    """``documents`` as they are; the session then hands texts to Python workers in small batches."""
+    documents.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+    return documents
+
+
 def portions(text: str, size: int = PORTION) -> Iterator[str]:
     """``text`` in pieces of about ``size`` characters, cut only in front of a space between two words.
 

@@ -42,11 +42,12 @@ def test_encodings(tables):
     file = bpe_codec.tokenizer_path("word_bpe_49k.json")
     library = Tokenizer.from_file(file)
     library.no_truncation()
-    done = bpe_codec.with_digests(bpe_codec.encoded(df, file), file).select("doc_id", "ids", "digests.*").collect()
+    done = bpe_codec.with_digests(bpe_codec.encoded(df, file), file).select("doc_id", "ids", "encoding.*").collect()
     assert len(done) == len(texts)
     for r in done:
         ids = library.encode(texts[r.doc_id] or "", add_special_tokens=False).ids
         assert r.ids == ids, repr(texts[r.doc_id])[:200]
+        assert r.n_tokens == len(ids)
         assert r.ids_sha256 == hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest()
         assert r.decoded_sha256 == hashlib.sha256(library.decode(ids, skip_special_tokens=False).encode()).hexdigest()
 
@@ -60,5 +61,10 @@ def test_small_memories_and_empty_table(spark, monkeypatch):
     counter._open()
     counter.transducer.held = 20
     assert list(counter.count(texts)) == whole
+    library = Tokenizer.from_file(bpe_codec.tokenizer_path("word_bpe_49k.json"))
+    monkeypatch.setattr(bpe_codec, "BYTES_HELD", 500)
+    encoder = bpe_codec.Encoder(bpe_codec.tokenizer_path("word_bpe_49k.json"))
+    ids = [[t for tokens in found for t in tokens] for text in texts for _, found in encoder.encode([text])]
+    assert ids == [library.encode(text or "", add_special_tokens=False).ids for text in texts]
     none = spark.createDataFrame([], "doc_id long, text string")
     assert token_counts.with_token_counts(none, file).count() == bpe_codec.encoded(none, file).count() == 0
