@@ -11,7 +11,8 @@ comparing bytes, and all but the earliest of equal suffixes are marked.  A batch
 marks its own repeats first, so a passage in very many texts is sent once per batch.
 
 Defined results: a null text is empty.  Texts shorter than ``LENGTH`` bytes keep all of
-them.  ``doc_id`` must be unique, as it tells which of two texts comes first.
+them.  Texts count in the order of their ``doc_id``, null last.  Of rows that share one,
+each counts as a text of its own, so the first of two equal rows keeps its text.
 """
 
 from __future__ import annotations
@@ -23,13 +24,18 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fhirlake.llm.texts import in_small_batches
+
 LENGTH = 100
 GRAM = 16
 BUCKET_BYTES = 1 << 20
-GROUP_BYTES = 8 << 20
+GROUP_BYTES = 2 << 20
+"""Text hashed at once; the arrays for it take about seventy times as much."""
+LAST = 2**63 - 1
 FACTORS = np.random.default_rng(11).integers(1, 2**62, (2, 8), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 LETTERS = np.random.default_rng(12).integers(0, 2**64, (2, 256), dtype=np.uint64)
 PLACE = np.uint64(2**32 - 1)
+SPAN = ["doc_id", "copy", "start", "stop"]
 
 
 def window_hashes(data: np.ndarray, length: int, kind: int = 0) -> np.ndarray:
@@ -63,11 +69,22 @@ def samples(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     return at, grams[at].view(np.int64)
 
 
-def groups(batch: pd.DataFrame) -> Iterator[pd.DataFrame]:
-    """Consecutive rows in groups of about ``GROUP_BYTES`` of text."""
-    sizes = batch["text"].map(len).to_numpy().cumsum() // GROUP_BYTES
-    for _, group in batch.groupby(sizes, sort=False):
-        yield group
+def groups(batch: pd.DataFrame, length: int) -> Iterator[pd.DataFrame]:
+    """Rows in groups of about ``GROUP_BYTES`` of text, in order; ``offset`` is where a row's text begins in its document.
+
+    A longer text comes in slices.  They overlap, so that each stretch of ``length`` bytes lies in just one.
+    """
+    held, size = [], 0
+    for row in batch.sort_values(["doc_id", "copy"]).to_dict("records"):
+        whole = row["text"]
+        for offset in range(0, max(1, len(whole) - length + 1), GROUP_BYTES):
+            held.append(row | {"text": whole[offset : offset + GROUP_BYTES + length - 1], "offset": offset})
+            size += len(held[-1]["text"])
+            if size >= GROUP_BYTES:
+                yield pd.DataFrame(held)
+                held, size = [], 0
+    if held:
+        yield pd.DataFrame(held)
 
 
 def windows(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -101,11 +118,14 @@ def runs(places: np.ndarray, *alike: np.ndarray) -> Iterator[tuple[int, int]]:
 
 
 def repeated_spans(documents: DataFrame, length: int = LENGTH, buckets: int = 1) -> DataFrame:
-    """doc_id, start, stop of stretches that start earlier too; they may overlap.  ``documents``: doc_id, text (bytes)."""
+    """doc_id, copy, start, stop of stretches that start earlier too; they may overlap.
+
+    ``documents``: doc_id, copy (a number among rows of one doc_id) and text (bytes).
+    """
 
     def sample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for group in groups(batch):
+            for group in groups(batch, length):
                 data, starts, places = windows(group["text"].tolist(), length)
                 if len(places):
                     at, keys = samples(data, length)
@@ -120,7 +140,7 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH, buckets: int = 1)
 
     def around(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for group in groups(batch[batch["keys"].notna()].sort_values("doc_id")):
+            for group in groups(batch[batch["keys"].notna()], length):
                 data, starts, places = windows(group["text"].tolist(), length)
                 if not len(places):
                     continue
@@ -128,27 +148,28 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH, buckets: int = 1)
                 places = places[np.isin(keys[places], np.concatenate(group["keys"].tolist()))]
                 seen, keys, at = repeats(data, places, length), keys[places], at[places]
                 of = np.searchsorted(starts, places, side="right") - 1
-                ids, rows = group["doc_id"].to_numpy(), []
+                ids, copies, rows = group["doc_id"].to_numpy(), group["copy"].to_numpy(), []
+                shift = group["offset"].to_numpy() - starts[:-1]
                 for a, b in runs(places, seen, at, of):
-                    start, stop = int(places[a]), int(places[b]) + length
+                    start, stop, own = int(places[a]), int(places[b]) + length, of[a]
                     # Stretches already marked need no bucket: they spread by document.
-                    bucket, context = (ids[of[a]], None) if seen[a] else (int(keys[a]), data[start:stop].tobytes())
-                    rows.append((bucket % buckets, ids[of[a]], start - starts[of[a]], stop - starts[of[a]], context))
-                yield pd.DataFrame(rows, columns=["bucket", "doc_id", "start", "stop", "context"])
+                    bucket, context = (ids[own], None) if seen[a] else (int(keys[a]), data[start:stop].tobytes())
+                    rows.append((bucket % buckets, ids[own], copies[own], start + shift[own], stop + shift[own], context))
+                yield pd.DataFrame(rows, columns=["bucket", *SPAN, "context"])
 
     def mark(rows: pd.DataFrame) -> pd.DataFrame:
         done = rows[rows["context"].isna()]
-        rows = rows[rows["context"].notna()].sort_values(["doc_id", "start"])
+        rows = rows[rows["context"].notna()].sort_values(["doc_id", "copy", "start"])
         data, starts, places = windows(rows["context"].tolist(), length)
         places = places[repeats(data, places, length)]
         of = np.searchsorted(starts, places, side="right") - 1
-        ids, shift = rows["doc_id"].to_numpy(), rows["start"].to_numpy() - starts[:-1]
-        found = [(ids[of[a]], places[a] + shift[of[a]], places[b] + shift[of[a]] + length) for a, b in runs(places, of)]
-        return pd.concat([done[["doc_id", "start", "stop"]], pd.DataFrame(found, columns=["doc_id", "start", "stop"], dtype="int64")])
+        ids, copies, shift = rows["doc_id"].to_numpy(), rows["copy"].to_numpy(), rows["start"].to_numpy() - starts[:-1]
+        found = [(ids[of[a]], copies[of[a]], places[a] + shift[of[a]], places[b] + shift[of[a]] + length) for a, b in runs(places, of)]
+        return pd.concat([done[SPAN], pd.DataFrame(found, columns=SPAN, dtype="int64")])
 
     # A left join, so that all uses of the texts share one exchange.
-    contexts = documents.join(asked, "doc_id", "left").mapInPandas(around, "bucket long, doc_id long, start long, stop long, context binary")
-    return contexts.groupBy("bucket").applyInPandas(mark, "doc_id long, start long, stop long")
+    contexts = documents.join(asked, "doc_id", "left").mapInPandas(around, "bucket long, doc_id long, copy long, start long, stop long, context binary")
+    return contexts.groupBy("bucket").applyInPandas(mark, "doc_id long, copy long, start long, stop long")
 
 
 def without_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -157,17 +178,20 @@ def without_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // (256 << 20))
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text")
-    # One exchange of the texts serves the sampling and both joins.
-    texts = documents.select("doc_id", text).repartition(parts, "doc_id")
+    # One exchange of the texts serves their numbering, the sampling and both joins.
+    texts = in_small_batches(documents).select(F.coalesce("doc_id", F.lit(LAST)).cast("long").alias("doc_id"), text).repartition(parts, "doc_id")
+    number = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text")))
+    texts = texts.withColumn("copy", number.cast("long"))
     spans = repeated_spans(texts, length, max(1, size // BUCKET_BYTES))
-    spans = spans.groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops"))
+    spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("copy", "start", "stop")).alias("spans"))
+    mine = F.transform(F.array_sort(F.filter("spans", lambda s: s["copy"] == F.col("copy"))), lambda s: F.array(s["start"], s["stop"]))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc_id, text, starts, stops in batch[["doc_id", "text", "starts", "stops"]].itertuples(index=False):
+            for doc_id, text, spans in batch[["doc_id", "text", "spans"]].itertuples(index=False):
                 kept, at, removed, n = [], 0, 0, 0
-                for start, stop in sorted(zip(starts, stops, strict=True)) if starts is not None else []:
+                for start, stop in spans if spans is not None else []:
                     if start > at or not n:
                         kept.append(text[at:start])
                         n += 1
@@ -177,7 +201,9 @@ def without_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
                 rows.append((doc_id, b"".join([*kept, text[at:]]), len(text), removed, n))
             yield pd.DataFrame(rows, columns=["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
 
-    return texts.join(spans, "doc_id", "left").mapInPandas(cut, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
+    found = texts.join(spans, "doc_id", "left").select("doc_id", "text", mine.alias("spans"))
+    found = found.mapInPandas(cut, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
+    return found.withColumn("doc_id", F.nullif("doc_id", F.lit(LAST)))
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:

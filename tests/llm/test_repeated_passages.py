@@ -42,6 +42,16 @@ def test_equals_plain_scan(spark, monkeypatch, group_bytes):
     assert R.without_repeats(df.limit(0)).count() == 0
 
 
+def test_rows_that_share_an_id_keep_their_first_text(spark):
+    """The texts are made up for the test."""
+    rng = random.Random(9)
+    one, other, third = ("".join(rng.choices("abcdefgh ", k=300)) for _ in range(3))
+    rows = [(1, one), (1, one), (1, other), (2, other), (None, third), (None, third), (3, None)]
+    got = R.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    kept = sorted((r.doc_id or 0, bytes(r.kept).decode(), r.n_removed) for r in got)
+    assert kept == sorted([(0, "", 300), (0, third, 0), (1, "", 300), (1, one, 0), (1, other, 0), (2, "", 300), (3, "", 0)])
+
+
 def test_given_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
