@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fhirlake.llm import bpe_codec, language_id, mixing, simhash, surrogates
-from fhirlake.llm.texts import tokenizer_path
+from fhirlake.llm.texts import in_small_batches, tokenizer_path
 from fhirlake.session import fresh_dir
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -20,6 +20,7 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language, with the one found as ``lang``."""
+    docs = in_small_batches(docs)
     found = language_id.identify(docs.select(COLUMNS), language_id.model_for(docs)).withColumn("lang", F.col("identified.lang_pred"))
     return found.where(F.col("lang") != language_id.UNDETERMINED).select(COLUMNS)
 
