@@ -15,7 +15,7 @@ from fhirlake.operators import analytics, approx, care, cooccurrence, flatten, m
 from fhirlake.operators import bundles as bundle_ops
 from fhirlake.plans import jobs
 from fhirlake.session import checkpointed, configure, fresh_dir
-from fhirlake.sources import warehouse
+from fhirlake.sources import layers, warehouse
 from fhirlake.sources.report import write_report
 from fhirlake.sources.tables import read_table, read_tables, table_path
 
@@ -299,6 +299,15 @@ def warehouse_sql(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.warehouse_sql(spark, SAMPLE_WAREHOUSE_SQL)
 
 
+def warehouse_merge_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the flat tables, merge the bundle lines into them, and answer from the stored views in a new session."""
+    location = fresh_dir(spark, "layers")
+    database = location.rsplit("/", 1)[-1].replace("-", "_")
+    layers.store_warehouse(spark, _flat(spark, folder), location, database)
+    layers.merge_batch(spark, _bundles(spark, folder), location, database)
+    return layers.patient_overview(configure(spark.newSession()), database)
+
+
 def analytics_run(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.run_analyses(_flat(spark, folder), fresh_dir(spark, "analytics"))
 

@@ -2,9 +2,9 @@
 
 Tables are saved with an explicit ``path`` so they are external and survive
 the session; a load replaces each table in full, so repeating it changes
-nothing.  Views are the DataFrame operators of ``fhirlake.operators.views``
-registered under their warehouse names, so SQL and DataFrame code share one
-definition.
+nothing.  The three views are stored in the catalog as SQL, so sessions that
+come later answer from them; they return what the DataFrame operators of
+``fhirlake.operators.views`` return.
 """
 
 from __future__ import annotations
@@ -15,11 +15,32 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fhirlake.operators import views
 from fhirlake.sources.schemas import FLAT_SCHEMAS, FLAT_TABLES, conform
 from fhirlake.sources.tables import union_all
 
-VIEW_NAMES = ("v_patient_summary", "v_diabetes_cohort", "v_a1c_trend")
+COHORT_SQL = """
+    SELECT DISTINCT patient_id FROM {conditions}
+    WHERE contains(translate(condition_display, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), 'diabetes')
+"""
+
+VIEWS = {
+    "v_patient_summary": """
+        SELECT p.patient_id, p.d.gender, p.d.birth_date, p.d.race, p.d.postal_code,
+               coalesce(c.n, 0L) AS condition_count, coalesce(e.n, 0L) AS encounter_count, coalesce(o.n, 0L) AS lab_count
+        FROM (SELECT patient_id, min(struct(gender, birth_date, race, postal_code)) AS d FROM {patients} GROUP BY patient_id) p
+        LEFT JOIN (SELECT patient_id, count(DISTINCT condition_id) AS n FROM {conditions} GROUP BY patient_id) c ON c.patient_id = p.patient_id
+        LEFT JOIN (SELECT patient_id, count(DISTINCT encounter_id) AS n FROM {encounters} GROUP BY patient_id) e ON e.patient_id = p.patient_id
+        LEFT JOIN (SELECT patient_id, count(DISTINCT observation_id) AS n FROM {observations} GROUP BY patient_id) o ON o.patient_id = p.patient_id
+    """,
+    "v_diabetes_cohort": COHORT_SQL,
+    "v_a1c_trend": f"""
+        SELECT o.patient_id, o.effective_date, nullif(o.value, double('NaN')) AS a1c_value, int(m.patient_id IS NOT NULL) AS is_diabetic
+        FROM {{observations}} o LEFT JOIN ({COHORT_SQL}) m ON m.patient_id = o.patient_id
+        WHERE o.loinc_code = '4548-4'
+        ORDER BY o.patient_id NULLS FIRST, o.effective_date NULLS FIRST
+    """,
+}
+"""The analytical views over the loaded tables."""
 
 
 def qualified(database: str | None, name: str, spark: SparkSession | None = None) -> str:
@@ -41,14 +62,16 @@ def load_warehouse(
 ) -> dict[str, str]:
     """Cast each flat table to its declared schema and replace it in the catalog.
 
-    Absent columns become typed nulls; no row is filtered or repaired.
+    Absent columns become typed nulls, and an absent table an empty one, so
+    nothing of an earlier load remains.  No row is filtered or repaired.
     Returns the catalog name of each table.
     """
+    tables = {name: tables[name] if name in tables else spark.createDataFrame([], FLAT_SCHEMAS[name]) for name in FLAT_TABLES}
     if database:
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location.rstrip('/')}/_db'"
         )
-    names = {name: qualified(database, name, spark) for name in FLAT_TABLES if name in tables}
+    names = {name: qualified(database, name, spark) for name in FLAT_TABLES}
 
     def load(name: str) -> None:
         (
@@ -72,18 +95,11 @@ def catalog_tables(spark: SparkSession, database: str | None = None) -> dict[str
 
 
 def create_views(spark: SparkSession, database: str | None = None) -> dict[str, DataFrame]:
-    """Create or replace the three analytical views over the loaded tables."""
-    t = catalog_tables(spark, database)
-    defined = {
-        "v_patient_summary": views.patient_summary(
-            t["patients"], t["conditions"], t["encounters"], t["observations"]
-        ),
-        "v_diabetes_cohort": views.diabetes_cohort(t["conditions"]),
-        "v_a1c_trend": views.a1c_trend(t["observations"], t["conditions"]),
-    }
-    for name, df in defined.items():
-        df.createOrReplaceTempView(name)
-    return defined
+    """Store the three analytical views over the loaded tables in the catalog, replacing earlier ones."""
+    names = {t: qualified(database, t, spark) for t in FLAT_TABLES}
+    for view, sql in VIEWS.items():
+        spark.sql(f"CREATE OR REPLACE VIEW {qualified(database, view, spark)} AS {sql.format(**names)}")
+    return {view: spark.table(qualified(database, view, spark)) for view in VIEWS}
 
 
 def warehouse_objects(spark: SparkSession, database: str | None = None) -> DataFrame:
@@ -93,8 +109,8 @@ def warehouse_objects(spark: SparkSession, database: str | None = None) -> DataF
         parts.append(df.agg(F.count(F.lit(1)).alias("n_rows")).select(
             F.lit(name).alias("object_name"), F.lit("table").alias("kind"), "n_rows"
         ))
-    for name in VIEW_NAMES:
-        parts.append(spark.table(name).agg(F.count(F.lit(1)).alias("n_rows")).select(
+    for name in VIEWS:
+        parts.append(spark.table(qualified(database, name, spark)).agg(F.count(F.lit(1)).alias("n_rows")).select(
             F.lit(name).alias("object_name"), F.lit("view").alias("kind"), "n_rows"
         ))
     return union_all(parts)
