@@ -9,9 +9,11 @@ write output put it under the session's checkpoint folder
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
-from fhirlake.operators import analytics, approx, care, cooccurrence, flatten, model, quality, views
+from fhirlake.operators import analytics, approx, care, cooccurrence, flatten, history, model, quality, views
 from fhirlake.operators import bundles as bundle_ops
 from fhirlake.plans import jobs
 from fhirlake.session import checkpointed, configure, fresh_dir
@@ -308,6 +310,27 @@ def warehouse_merge_batch(spark: SparkSession, folder: str) -> DataFrame:
     return layers.patient_overview(configure(spark.newSession()), database)
 
 
+def constrained_warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per table and outcome of a load that enforces the declared keys."""
+    location = fresh_dir(spark, "keys")
+    return jobs.load_with_keys(spark, _flat(spark, folder), location, location.rsplit("/", 1)[-1].replace("-", "_"))
+
+
+def patient_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    (patients,) = _t(spark, folder, "patients")
+    return history.patient_versions(patients, _bundles(spark, folder))
+
+
+RELEASE_SECRET = "spark.fhirlake.release.secret"
+RELEASE_YEAR = 2024
+
+
+def deidentified_release(spark: SparkSession, folder: str) -> DataFrame:
+    """The released patients; the secret comes from the session's settings, and without one each release has its own."""
+    secret = spark.conf.get(RELEASE_SECRET, None) or secrets.token_hex(32)
+    return jobs.release_tables(spark, _flat(spark, folder), fresh_dir(spark, "release"), secret, RELEASE_YEAR)
+
+
 def analytics_run(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.run_analyses(_flat(spark, folder), fresh_dir(spark, "analytics"))
 

@@ -9,18 +9,21 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from fhirlake.operators import analytics, bundles as bundle_ops, care, quality
+from fhirlake.operators import analytics, bundles as bundle_ops, care, quality, release
 from fhirlake.operators.assemble import assemble_bundles, write_bundles
-from fhirlake.operators.flatten import RESOURCE_TABLES, wide_rows, entries, flatten_all
+from fhirlake.operators.constraints import LOADED, enforce_keys
+from fhirlake.operators.flatten import RESOURCE_TABLES, entries, flatten_all, get, wide_rows
 from fhirlake.session import checkpointed
 from fhirlake.sources import warehouse
 from fhirlake.sources.report import write_report
-from fhirlake.sources.schemas import BUNDLE_LINES, FLAT_TABLES
+from fhirlake.sources.schemas import BUNDLE_LINES, FLAT_SCHEMAS, FLAT_TABLES
 from fhirlake.sources.tables import read_tables, union_all, write_tables
 
 
@@ -43,6 +46,21 @@ def spread(lines: DataFrame) -> DataFrame:
     return lines
 
 
+def _text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of every file under ``path`` (ended by a line feed alone), in the shape of bundle lines.
+
+    ``line_id`` rises along each file.  ``block`` is where the part of the file begins that was read with the line.
+    """
+    raw = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
+    return raw.select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        F.col("value").alias("body"),
+        F.col("_metadata.file_block_start").alias("block"),
+    )
+
+
 def read_ndjson_lines(spark: SparkSession, path: str) -> DataFrame:
     """Raw NDJSON files as bundle lines, one row per text line.
 
@@ -50,14 +68,35 @@ def read_ndjson_lines(spark: SparkSession, path: str) -> DataFrame:
     ``line_id`` a number that rises along each file, so equal lines stay
     apart and the later of two lines has the larger number.
     """
-    raw = spark.read.text(path).select(
-        F.col("value").alias("body"),
-        F.col("_metadata.file_path").alias("source_file"),
-        F.col("_metadata.file_modification_time").alias("received_at"),
-    )
-    return raw.select(
-        F.monotonically_increasing_id().alias("line_id"), "source_file", "received_at", "body"
-    )
+    return _text_lines(spark, path).drop("block")
+
+
+def ingest_folder(spark: SparkSession, folder: str, out_folder: str) -> DataFrame:
+    """Flatten every NDJSON file under ``folder`` into four Parquet tables, and give an account of every file.
+
+    Blank and malformed lines stop nothing.  They go to the table ``rejected``, with their file and
+    their number in it.  Numbers and results don't depend on how the files are split or in which order
+    they are read.  Earlier output is replaced.  The account has one row per file with at least one line.
+    """
+    lines = bundle_ops.annotate_lines(_text_lines(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
+    rejected = F.col("reason").isin(bundle_ops.BLANK, bundle_ops.MALFORMED)
+    kinds = F.transform(get("doc", "$.entry", "array<variant>"), lambda e: get(e, "$.resource.resourceType"))
+    # Removing a kind from the list leaves as many fewer as there are of it; a null kind is none of ours.
+    listed = F.array_compact(kinds)
+    of_kind = {t: F.coalesce(F.size(listed) - F.size(F.array_remove(listed, kind)), F.lit(0)) for kind, t in RESOURCE_TABLES.items()}
+    try:
+        numbers = [F.count("*").alias("n_lines"), F.count_if(F.coalesce(rejected, F.lit(False))).alias("n_rejected"), *[F.sum(n).alias(f"n_{t}") for t, n in of_kind.items()]]
+        blocks = checkpointed(lines.groupBy("source_file", "block").agg(F.min("line_id").alias("first"), *numbers))
+        earlier = F.sum("n_lines").over(Window.partitionBy("source_file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
+        starts = blocks.select("source_file", "block", "first", F.coalesce(earlier, F.lit(0)).alias("before"))
+        line_number = (F.col("before") + F.col("line_id") - F.col("first") + 1).alias("line_number")
+        bad = lines.where(rejected).join(starts, ["source_file", "block"]).select("source_file", line_number, "reason", "body")
+        wide = wide_rows(entries(lines).where(F.col("resource_type").isin(*RESOURCE_TABLES)))
+        write_tables({**flatten_all(wide), "rejected": bad}, out_folder)
+    finally:
+        lines.unpersist()
+    columns = ["n_lines", "n_rejected", *[f"n_{t}" for t in FLAT_TABLES]]
+    return blocks.groupBy("source_file").agg(*[F.sum(c).cast("long").alias(c) for c in columns])
 
 
 def read_bundle_files(spark: SparkSession, path: str) -> DataFrame:
@@ -171,6 +210,36 @@ def load_and_describe(
     return warehouse.warehouse_objects(spark, database)
 
 
+def load_with_keys(spark: SparkSession, tables: Mapping[str, DataFrame], location: str, database: str | None = None) -> DataFrame:
+    """Load only rows that keep the declared keys; rejected rows stay beside them, each with its outcome.
+
+    Every table is written once, into one folder per outcome under ``location``, which must be new.
+    The catalog table is then pointed at the folder of loaded rows.  Returns rows per table and outcome.
+    """
+    checked = {t: (df, f"{location.rstrip('/')}/{t}") for t, df in enforce_keys(tables).items()}
+    with ThreadPoolExecutor(max_workers=len(checked)) as pool:
+        for job in [pool.submit(df.write.partitionBy("outcome").parquet, path) for df, path in checked.values()]:
+            job.result()
+    warehouse.point_tables(spark, {t: f"{path}/outcome={LOADED}" for t, (_, path) in checked.items()}, database)
+    parts = []
+    for t, (df, path) in checked.items():
+        written = spark.read.schema(df.schema).parquet(path)
+        parts.append(written.groupBy("outcome").agg(F.count("*").alias("n_rows")).select(F.lit(t).alias("table_name"), "outcome", "n_rows"))
+    return union_all(parts)
+
+
+def rejected_rows(spark: SparkSession, location: str, table: str) -> DataFrame:
+    """The rows of one table that ``load_with_keys`` left out, with their outcomes."""
+    schema = StructType([*FLAT_SCHEMAS[table].fields, StructField("outcome", StringType())])
+    return spark.read.schema(schema).parquet(f"{location.rstrip('/')}/{table}").where(F.col("outcome") != LOADED)
+
+
+def release_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str, secret: str, release_year: int) -> DataFrame:
+    """Write the four tables without direct identifiers; return the released patients with their numbers of records."""
+    write_tables(release.deidentified(tables, secret, release_year), folder)
+    return release.released_patients(read_tables(spark, folder))
+
+
 def analyses(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The standard analysis set over a table set."""
     p, c, e, o = (tables[n] for n in FLAT_TABLES)
@@ -299,12 +368,16 @@ __all__ = [
     "cluster_tables",
     "export_bundles",
     "ingest_bundles",
+    "ingest_folder",
     "load_and_describe",
+    "load_with_keys",
     "quality_report",
     "MalformedLineError",
     "read_bundle_files",
     "read_bundle_lines",
     "read_ndjson_lines",
+    "rejected_rows",
+    "release_tables",
     "repair_lab_links",
     "replace_patients",
     "replace_patients_table",

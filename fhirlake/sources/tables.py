@@ -41,6 +41,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists, through Spark's file system layer."""
+    fs, hpath = _hadoop_path(spark, path)
+    fs.mkdirs(hpath)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table dataset of a folder."""
     return spark.read.parquet(table_path(folder, name))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fhirlake.sources.schemas import FLAT_SCHEMAS, FLAT_TABLES, conform
-from fhirlake.sources.tables import union_all
+from fhirlake.sources.tables import make_folder, union_all
 
 COHORT_SQL = """
     SELECT DISTINCT patient_id FROM {conditions}
@@ -89,6 +89,18 @@ def load_warehouse(
     return names
 
 
+def point_tables(spark: SparkSession, folders: Mapping[str, str], database: str | None = None) -> None:
+    """Make each flat table the Parquet rows of a folder, replacing what the catalog had; earlier files stay."""
+    if database:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    for table, folder in folders.items():
+        make_folder(spark, folder)
+        name = qualified(database, table, spark)
+        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in FLAT_SCHEMAS[table].fields)
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION '{folder}'")
+
+
 def catalog_tables(spark: SparkSession, database: str | None = None) -> dict[str, DataFrame]:
     """The loaded flat tables as DataFrames."""
     return {n: spark.table(qualified(database, n, spark)) for n in FLAT_TABLES}
