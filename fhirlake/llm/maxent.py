@@ -145,9 +145,16 @@ def word_counts(texts: DataFrame, text: str = "text") -> DataFrame:
 def words_from(counts: DataFrame, common: int = COMMON_WORDS) -> Words:
     """Choose the common words and the classes; at most ``common`` words and all endings of two bytes reach the driver."""
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.where(F.octet_length("word") > 0).orderBy(F.desc("n"), "word").limit(common).toPandas()
+    # Counts are taken in steps of about a hundredth, of which there are few, to find how far the common words reach.
+    step, real = F.floor(F.log("n") * 100), F.octet_length("word") > 0
+    steps = sorted(((r.step, r.words) for r in counts.where(real).groupBy(step.alias("step")).agg(F.count("*").alias("words")).collect()), reverse=True)
+    reached = np.cumsum([0, *(w for _, w in steps)])[1:] <= common
+    least = min((s for (s, _), inside in zip(steps, reached, strict=True) if inside), default=None)
+    top = counts.where(real & (step >= least if least is not None else F.lit(False))).toPandas()
+    top["word"] = top["word"].map(bytes)
+    top = top.sort_values(["n", "word"], ascending=[False, True])
     ends = counts.where(F.octet_length("word") == 0).agg(F.sum("n")).first()[0] or 0
-    words, n = [END, *map(bytes, top["word"])], np.array([ends, *top["n"]], np.int64)
+    words, n = [END, *top["word"]], np.array([ends, *top["n"]], np.int64)
     own = min(WORD_CLASSES, len(words) - 1)
 
     by_ending = counts.where(F.octet_length("word") > 0).groupBy(F.substring("word", -ENDING, ENDING).alias("ending"))
