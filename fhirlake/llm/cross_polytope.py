@@ -3,7 +3,8 @@
 Each table turns the unit vectors by three rounds of random signs and a fast Hadamard
 transform; a vector belongs to the signed axis it then lies closest to.  A query looks
 into its ``PROBES`` closest axes of every table, and what it finds there is ranked by
-the exact inner product of the original vectors.  All rows are indexed.  A bucket with
+the exact inner product of the original vectors.  All rows are indexed.  A query that finds
+too few neighbours so goes on to all axes of one table, which together hold every row.  A bucket with
 many vectors is dealt out in parts by a hash of the id, and its queries go to each part;
 the sizes that decide this are one number per table and axis.
 
@@ -22,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fhirlake.llm.vectors import best, finite, leading, matrix, ranked
+from fhirlake.session import checkpointed
 
 TABLES = 12
 PROBES = 12
@@ -75,10 +77,8 @@ def best_held(asking: pd.DataFrame, held: pd.DataFrame, width: int, k: int) -> p
     return pd.concat(found)
 
 
-def nearest(vectors: DataFrame, queries: Column, k: int = NEIGHBOURS, tables: int = TABLES, probes: int = PROBES) -> DataFrame:
-    """query_id, rank, vec_id, score: for rows where ``queries`` holds, their ``k`` nearest of all other rows found."""
-    usable = vectors.where(finite("embedding") & F.exists("embedding", lambda x: x != 0)).select("vec_id", "embedding", queries.alias("asks"))
-    width = usable.agg(F.max(F.size("embedding"))).first()[0] or 1
+def probed(usable: DataFrame, asking: DataFrame, width: int, k: int, tables: int, probes: int) -> DataFrame:
+    """query_id, rank, vec_id, score: the ``k`` nearest rows of ``usable`` in the buckets that each row of ``asking`` looks into."""
 
     def hashed(rows: DataFrame, n: int) -> DataFrame:
         def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -95,7 +95,7 @@ def nearest(vectors: DataFrame, queries: Column, k: int = NEIGHBOURS, tables: in
     parts = index.groupBy("bucket").count().select("bucket", F.ceil(F.col("count") / PART_ROWS).alias("parts"))
     parts = F.broadcast(parts)  # a row per table and signed axis, however many vectors there are
     stored = index.join(parts, "bucket").withColumn("part", F.pmod(F.xxhash64("vec_id"), F.col("parts"))).drop("parts")
-    asked = hashed(usable.where("asks"), probes).join(parts, "bucket")
+    asked = hashed(asking, probes).join(parts, "bucket")
     asked = asked.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).drop("parts")
 
     def rerank(asking: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
@@ -106,6 +106,18 @@ def nearest(vectors: DataFrame, queries: Column, k: int = NEIGHBOURS, tables: in
     return ranked(found, k)
 
 
+def nearest(vectors: DataFrame, queries: Column, k: int = NEIGHBOURS, tables: int = TABLES, probes: int = PROBES) -> DataFrame:
+    """query_id, rank, vec_id, score: for rows where ``queries`` holds, their ``k`` nearest of all other rows found."""
+    usable = vectors.where(finite("embedding") & F.exists("embedding", lambda x: x != 0)).select("vec_id", "embedding", queries.alias("asks"))
+    width, n = usable.agg(F.coalesce(F.max(F.size("embedding")), F.lit(1)), F.count_distinct("vec_id")).first()
+    found = checkpointed(probed(usable, usable.where("asks"), width, k, tables, probes))
+    whole = found.groupBy("query_id").count().where(F.col("count") >= min(k, n - 1)).select(F.col("query_id").alias("vec_id"))
+    short = usable.where("asks").join(whole, "vec_id", "left_anti")
+    if n < 2 or short.isEmpty():
+        return found
+    return found.join(whole, found["query_id"] == whole["vec_id"], "left_semi").union(probed(usable, short, width, k, 1, 4 * width))
+
+
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest of all ``embeddings`` found for each whose vec_id is divisible by 20."""
     return nearest(spark.read.parquet(f"{folder}/embeddings.parquet"), F.col("vec_id") % 20 == 0)

@@ -56,7 +56,7 @@ def depths(calls: DataFrame) -> DataFrame:
 def argument_faults(calls: DataFrame, tools: DataFrame) -> DataFrame:
     """conv_id, call_id and ``fault`` for calls whose parsed ``args`` don't fit the tool's parameters."""
     declared = tools.groupBy("name").agg(
-        F.map_from_entries(F.collect_set(F.struct("parameter", "type"))).alias("types"),
+        F.map_from_entries(F.collect_set(F.when(F.col("parameter").isNotNull(), F.struct("parameter", "type")))).alias("types"),
         F.array_sort(F.collect_set(F.when(F.col("required"), F.col("parameter")))).alias("required"),
     )
     spark = calls.sparkSession
@@ -90,7 +90,8 @@ def linked_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) ->
     """conv_id, step, call_id, problem and message, a row for each call and each result that links to none.
 
     ``calls``: conv_id, turn, call_id, name, arguments (JSON), waits_for (identifiers).
-    ``results``: conv_id, turn, call_id, content.  ``tools``: name, parameter, type, required.
+    ``results``: conv_id, turn, call_id, content.  ``tools``: name, parameter, type, required;
+    a tool without parameters has one row with a null ``parameter``.
     """
     calls, other_calls = first_and_others(calls, "name", "arguments", "waits_for")
     results, other_results = first_and_others(results, "content")

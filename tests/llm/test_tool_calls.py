@@ -48,6 +48,13 @@ def test_links_order_and_checks(spark):
     assert '"b":1' in got[1, "y"].message
 
 
+def test_tool_without_parameters(spark):
+    calls = [(1, 1, "a", "now", "{}", []), (1, 2, "b", "now", '{"zone": 1}', [])]
+    one, two, tools = tables(spark, calls, [(1, 3, "a", "noon"), (1, 3, "b", "noon")])
+    tools = tools.union(spark.createDataFrame([("now", None, None, None)], tools.schema))
+    assert {r.call_id: r.problem for r in linked_tool_calls(one, two, tools).collect()} == {"a": None, "b": "undeclared: zone"}
+
+
 def test_empty_and_repeated_rows(spark):
     assert linked_tool_calls(*tables(spark, [], [])).count() == 0
     once, twice = linked_tool_calls(*tables(spark)), linked_tool_calls(*tables(spark, CALLS * 2, RESULTS * 2))

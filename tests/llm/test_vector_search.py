@@ -95,3 +95,12 @@ def test_given_embeddings(spark, tables):
     assert recall > 0.93, recall
     exact = by_query(impact_search.best_embeddings(spark, folder).collect())
     assert exact == brute({i: np.floor(256 * v) for i, v in usable(rows, True).items()}, 50, 5)
+
+
+@pytest.mark.parametrize("n", [1, 2, 15, 21, 22])
+def test_small_tables_are_searched_whole(spark, n):
+    rng = np.random.default_rng(n)
+    rows = [(i, rng.normal(size=64).tolist()) for i in range(n)]
+    got = by_query(cross_polytope.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 20 == 0).collect())
+    want = {q: found for q, found in brute(usable(rows, False), 20, 20).items() if found}
+    assert {q: [i for i, _ in found] for q, found in got.items()} == {q: [i for i, _ in found] for q, found in want.items()}
