@@ -276,6 +276,11 @@ def quality_report_run(spark: SparkSession, folder: str) -> DataFrame:
     return report
 
 
+def quality_report_by_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality report after the flat tables and after each day of bundle lines."""
+    return jobs.quality_by_load(spark, _flat(spark, folder), _bundles(spark, folder), fresh_dir(spark, "quality"))
+
+
 def warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
     configure(spark)
     return jobs.load_and_describe(spark, _flat(spark, folder), fresh_dir(spark, "warehouse"))

@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from fhirlake.operators import analytics, bundles as bundle_ops, care, quality, release
+from fhirlake.operators import analytics, bundles as bundle_ops, care, quality, quality_loads, release
 from fhirlake.operators.assemble import assemble_bundles, write_bundles
 from fhirlake.operators.constraints import LOADED, enforce_keys
-from fhirlake.operators.flatten import RESOURCE_TABLES, entries, flatten_all, get, wide_rows
+from fhirlake.operators.flatten import RESOURCE_TABLES, entries, flatten_all, flatten_wide, get, project_table, wide_rows
 from fhirlake.session import checkpointed
 from fhirlake.sources import warehouse
 from fhirlake.sources.report import write_report
@@ -198,6 +198,29 @@ def quality_report(
     return report, tally
 
 
+def quality_by_load(spark: SparkSession, tables: Mapping[str, DataFrame], bundles: DataFrame, folder: str) -> DataFrame:
+    """The quality report after the stored tables, and after each day's bundle lines that were added to them.
+
+    The tables are load 0; each day on which lines arrived is one more.  State is kept under ``folder``,
+    so the later loads are read alone.  Each report is also written there as a JSON document.
+    """
+    state = f"{folder.rstrip('/')}/state"
+    quality_loads.add_loads(spark, state, {t: tables[t].withColumn("load_no", F.lit(0)) for t in FLAT_TABLES})
+    day = F.to_date("received_at").cast("string")
+    days = bundles.select(day.alias("load_date")).distinct()
+    numbered = days.withColumn("load_no", F.row_number().over(Window.orderBy("load_date")))
+    loads = checkpointed(numbered.select("load_no", "load_date"))
+    wide = flatten_wide(bundles).withColumn("load_date", day).join(F.broadcast(loads), "load_date").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        quality_loads.add_loads(spark, state, {t: project_table(wide, t, "load_no") for t in FLAT_TABLES})
+    finally:
+        wide.unpersist()
+    first = spark.range(1).select(F.lit(0).alias("load_no"), F.lit(None).cast("string").alias("load_date"))
+    report = checkpointed(quality_loads.reports(spark, state, first.unionByName(loads)))
+    quality_loads.write_reports(report, f"{folder.rstrip('/')}/reports")
+    return report
+
+
 def load_and_describe(
     spark: SparkSession,
     tables: Mapping[str, DataFrame],
@@ -371,6 +394,7 @@ __all__ = [
     "ingest_folder",
     "load_and_describe",
     "load_with_keys",
+    "quality_by_load",
     "quality_report",
     "MalformedLineError",
     "read_bundle_files",

@@ -41,6 +41,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """Paths of the files and folders directly in a folder."""
+    fs, hpath = _hadoop_path(spark, path)
+    return [str(status.getPath().toString()) for status in fs.listStatus(hpath)]
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder unless it exists, through Spark's file system layer."""
     fs, hpath = _hadoop_path(spark, path)
