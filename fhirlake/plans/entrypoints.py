@@ -17,7 +17,7 @@ from fhirlake.operators import analytics, approx, care, cooccurrence, flatten, h
 from fhirlake.operators import bundles as bundle_ops
 from fhirlake.plans import jobs
 from fhirlake.session import checkpointed, configure, fresh_dir
-from fhirlake.sources import layers, warehouse
+from fhirlake.sources import layers, lookup_layout, warehouse
 from fhirlake.sources.report import write_report
 from fhirlake.sources.tables import read_table, read_tables, table_path
 
@@ -336,6 +336,14 @@ def deidentified_release(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.release_tables(spark, _flat(spark, folder), fresh_dir(spark, "release"), secret, RELEASE_YEAR)
 
 
+def observation_lookup_layout(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the lab results for lookups by three columns; per column, the share of files that a lookup reads."""
+    (observations,) = _t(spark, folder, "observations")
+    location = fresh_dir(spark, "lookups")
+    name = lookup_layout.store_for_lookups(spark, observations, location, location.rsplit("/", 1)[-1].replace("-", "_"))
+    return lookup_layout.lookup_costs(spark.table(name))
+
+
 def analytics_run(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.run_analyses(_flat(spark, folder), fresh_dir(spark, "analytics"))
 
