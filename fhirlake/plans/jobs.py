@@ -24,7 +24,7 @@ from fhirlake.session import checkpointed
 from fhirlake.sources import warehouse
 from fhirlake.sources.report import write_report
 from fhirlake.sources.schemas import BUNDLE_LINES, FLAT_SCHEMAS, FLAT_TABLES
-from fhirlake.sources.tables import read_tables, union_all, write_tables
+from fhirlake.sources.tables import read_tables, table_path, union_all, write_tables
 
 
 def read_bundle_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -306,8 +306,9 @@ def batch_run(
     tables_dir = f"{root}/tables"
     ingest_bundles(bundles, tables_dir, quarantine_path=f"{root}/quarantine")
     report, _ = quality_report(spark, tables_dir, f"{root}/quality_report", generated_at)
-    tables = read_tables(spark, tables_dir)
-    load_and_describe(spark, tables, f"{root}/warehouse", database)
+    # The catalog takes the written files as its tables; they aren't written again.
+    warehouse.point_tables(spark, {t: table_path(tables_dir, t) for t in FLAT_TABLES}, database)
+    warehouse.create_views(spark, database)
     run_analyses(warehouse.catalog_tables(spark, database), f"{root}/analytics")
     return report
 
