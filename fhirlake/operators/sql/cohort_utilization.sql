@@ -1,27 +1,21 @@
-WITH cohort AS (
-    SELECT DISTINCT patient_id
-    FROM conditions
-    WHERE contains(translate(condition_display, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
-                             'abcdefghijklmnopqrstuvwxyz'), 'diabetes')
-      AND patient_id IS NOT NULL
+WITH mentions AS (
+    SELECT patient_id, false AS diabetic FROM patients
+    UNION ALL
+    SELECT patient_id, true FROM conditions
+    WHERE regexp_matches(condition_display, '[dD][iI][aA][bB][eE][tT][eE][sS]')
+      AND patient_id IN (SELECT patient_id FROM patients)
 ),
-pop AS (
-    SELECT p.patient_id,
-           CASE WHEN c.patient_id IS NOT NULL THEN 'Diabetic' ELSE 'Non-diabetic' END AS group_
-    FROM (SELECT DISTINCT patient_id FROM patients WHERE patient_id IS NOT NULL) p
-    LEFT JOIN cohort c ON p.patient_id = c.patient_id
+people AS (
+    SELECT patient_id, if(bool_or(diabetic), 'Diabetic', 'Non-diabetic') AS group_
+    FROM mentions
+    WHERE patient_id IS NOT NULL
+    GROUP BY patient_id
 ),
-sizes AS (SELECT group_, count(*) AS n_patients FROM pop GROUP BY group_),
-counts AS (
-    SELECT pop.group_, e.encounter_class, count(*) AS n_encounters
-    FROM encounters e
-    JOIN pop ON e.patient_id = pop.patient_id
-    GROUP BY 1, 2
-)
-SELECT c.group_, c.encounter_class,
-       CAST(c.n_encounters AS BIGINT) AS n_encounters,
-       CAST(s.n_patients AS BIGINT) AS n_patients,
-       CAST((2 * 100 * c.n_encounters + s.n_patients) // (2 * s.n_patients) AS DOUBLE) / 100.0
+sized AS (SELECT *, count(*) OVER (PARTITION BY group_) AS n_patients FROM people)
+SELECT group_, encounter_class,
+       count(*) AS n_encounters,
+       any_value(n_patients) AS n_patients,
+       CAST((200 * count(*) + any_value(n_patients)) // (2 * any_value(n_patients)) AS DOUBLE) / 100.0
            AS encounters_per_patient
-FROM counts c
-JOIN sizes s ON c.group_ = s.group_
+FROM encounters JOIN sized USING (patient_id)
+GROUP BY group_, encounter_class

@@ -1,17 +1,17 @@
-WITH enc AS (
-    SELECT patient_id, count(*) AS n_encounters
-    FROM encounters
-    WHERE patient_id IS NOT NULL
-    GROUP BY patient_id
+-- The mean over condition records is the number of (record, encounter) pairs per record that has any.
+WITH pairs AS (
+    SELECT condition_display, count(*) AS visits
+    FROM conditions JOIN encounters USING (patient_id)
+    GROUP BY condition_display
 ),
-g AS (
-    SELECT c.condition_display, sum(e.n_encounters) AS total, count(*) AS n
-    FROM conditions c
-    JOIN enc e ON c.patient_id = e.patient_id
-    GROUP BY c.condition_display
+records AS (
+    SELECT condition_display, count(*) AS n
+    FROM conditions
+    WHERE patient_id IN (SELECT patient_id FROM encounters WHERE patient_id IS NOT NULL)
+    GROUP BY condition_display
 )
-SELECT condition_display,
-       CAST((2 * 100 * total + n) // (2 * n) AS DOUBLE) / 100.0 AS avg_encounters_per_patient
-FROM g
-ORDER BY avg_encounters_per_patient DESC, condition_display ASC NULLS FIRST
+SELECT pairs.condition_display,
+       CAST((200 * visits + n) // (2 * n) AS DOUBLE) / 100.0 AS avg_encounters_per_patient
+FROM pairs JOIN records ON pairs.condition_display IS NOT DISTINCT FROM records.condition_display
+ORDER BY avg_encounters_per_patient DESC, pairs.condition_display ASC NULLS FIRST
 LIMIT 8

@@ -1,25 +1,20 @@
-WITH cohort AS (
-    SELECT DISTINCT patient_id
-    FROM conditions
-    WHERE contains(translate(condition_display, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
-                             'abcdefghijklmnopqrstuvwxyz'), 'diabetes')
-      AND patient_id IS NOT NULL
+WITH diabetic AS (
+    SELECT patient_id FROM conditions
+    WHERE regexp_matches(condition_display, '[dD][iI][aA][bB][eE][tT][eE][sS]') AND patient_id IS NOT NULL
 ),
-g AS (
-    SELECT CASE WHEN c.patient_id IS NOT NULL THEN 'Diabetic' ELSE 'Non-diabetic' END AS group_,
-           o.loinc_code, o.unit,
-           count(*) AS n,
-           count(o.value) FILTER (WHERE NOT isnan(o.value)) AS nv,
-           sum(CAST(round(CASE WHEN isnan(o.value) THEN NULL ELSE o.value END * 1000000.0) AS HUGEINT))
-               FILTER (WHERE o.value IS NOT NULL AND NOT isnan(o.value)) AS s,
-           min(o.value) FILTER (WHERE NOT isnan(o.value)) AS min_value,
-           max(o.value) FILTER (WHERE NOT isnan(o.value)) AS max_value
-    FROM observations o
-    LEFT JOIN cohort c ON o.patient_id = c.patient_id
-    GROUP BY 1, 2, 3
+results AS (
+    SELECT if(coalesce(patient_id IN (FROM diabetic), false), 'Diabetic', 'Non-diabetic') AS group_,
+           loinc_code, unit,
+           if(isnan(value), NULL, value) AS v,
+           CAST(round(v * 1000000.0) AS HUGEINT) AS millionths
+    FROM observations
 )
-SELECT group_, loinc_code, unit, CAST(n AS BIGINT) AS n, CAST(nv AS BIGINT) AS n_values,
-       CAST(sign(s) AS DOUBLE) * CAST((2 * abs(s) + nv * 10000) // (2 * nullif(nv, 0) * 10000) AS DOUBLE)
-           / 100.0 AS avg_value,
-       min_value, max_value
-FROM g
+SELECT group_, loinc_code, unit,
+       count(*) AS n,
+       count(v) AS n_values,
+       CAST(sign(sum(millionths)) AS DOUBLE)
+           * CAST((2 * abs(sum(millionths)) + count(v) * 10000) // (nullif(count(v), 0) * 20000) AS DOUBLE) / 100.0 AS avg_value,
+       min(v) AS min_value,
+       max(v) AS max_value
+FROM results
+GROUP BY group_, loinc_code, unit
