@@ -99,3 +99,23 @@ def with_likely_encounters(encounters: DataFrame, observations: DataFrame, max_d
     day = F.when(F.col("unlinked"), calendar_day(F.col("effective_date")))
     found = flagged.withColumn("_day", day).join(nearest, ["patient_id", "_day"], "left")
     return found.select(*observations.columns, "unlinked", F.col("_near.id").alias("new_encounter_id"), F.col("_near.after").alias("days_after"))
+
+
+def emergency_free_survival(conditions: DataFrame, encounters: DataFrame) -> DataFrame:
+    """Per condition and day since onset, the share of patients still without an emergency visit (Kaplan-Meier).
+
+    A patient starts at the condition's earliest onset and counts until the first later emergency
+    visit or, without one, until the last encounter.  Days without an event give no row.
+    """
+    starts = conditions.where("patient_id is not null and condition_display is not null").groupBy("condition_display", "patient_id").agg(F.min(calendar_day(F.col("onset_date"))).alias("start"))
+    # A patient's visits become one row before the join; it holds each calendar day once at most.
+    emergency = F.collect_set(F.when(F.col("encounter_class") == "emergency", F.col("day")))
+    visits = encounters.withColumn("day", calendar_day(F.col("encounter_start"))).where("patient_id is not null and day is not null")
+    visits = visits.groupBy("patient_id").agg(F.max("day").alias("last"), emergency.alias("emergencies"))
+    event = F.array_min(F.filter("emergencies", lambda d: d > F.col("start")))
+    followed = starts.join(visits, "patient_id").where("last > start").withColumn("event", event)
+    durations = followed.groupBy("condition_display", F.date_diff(F.coalesce("event", "last"), "start").alias("day")).agg(F.count("*").alias("n"), F.count("event").alias("n_events"))
+    condition = Window.partitionBy("condition_display")
+    at_risk = durations.withColumn("n_at_risk", F.sum("n").over(condition.orderBy(F.desc("day")))).where("n_events > 0")
+    free = F.product(1 - F.col("n_events") / F.col("n_at_risk")).over(condition.orderBy("day"))
+    return at_risk.select("condition_display", "day", "n_at_risk", "n_events", free.alias("emergency_free"))

@@ -400,6 +400,10 @@ def lab_results_per_encounter_class_and_code(spark: SparkSession, folder: str) -
     return care.lab_results_per_encounter_class_and_code(*_t(spark, folder, "encounters", "observations"))
 
 
+def emergency_free_survival(spark: SparkSession, folder: str) -> DataFrame:
+    return care.emergency_free_survival(*_t(spark, folder, "conditions", "encounters"))
+
+
 def repair_lab_links(spark: SparkSession, folder: str) -> DataFrame:
     """The encounter found for each unlinked lab result; the observations with these links are written as a table."""
     encounters, observations = _t(spark, folder, "encounters", "observations")
