@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,7 +42,7 @@ def flatten(spark: SparkSession, bundles: DataFrame, folder: str, done: Mapping[
 
 def quality(spark: SparkSession, bundles: DataFrame, folder: str, done: Mapping[str, str], database: str | None) -> DataFrame:
     """The quality report with its JSON document."""
-    report, _ = jobs.quality_report(spark, done["flatten"], f"{folder}/report", "")
+    report, _ = jobs.quality_report(spark, done["flatten"], f"{folder}/report", date.today().isoformat())
     return counted({"dq_report": report})
 
 

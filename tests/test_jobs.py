@@ -82,6 +82,24 @@ def test_quality_job_fails_without_tables(spark, scratch):
         jobs.quality_report(spark, f"{scratch}/empty", f"{scratch}/r", "2025-01-01")
 
 
+def test_quality_job_writes_one_json_document(spark, scratch):
+    import glob
+
+    write_tables(make_tables(spark), f"{scratch}/tables")
+    report, _ = jobs.quality_report(spark, f"{scratch}/tables", f"{scratch}/r", "2025-01-01")
+    (file,) = glob.glob(f"{scratch}/r/part-*")
+    with open(file, encoding="utf-8") as f:
+        document = json.load(f)
+    assert document["generated_at"] == "2025-01-01"
+    found = {("row_counts", t, None): n for t, n in document["row_counts"].items()}
+    found |= {("completeness", t, c): x["null_count"] for t, columns in document["completeness"].items() for c, x in columns.items()}
+    found |= {("referential_integrity", t, "patient_id"): x["orphan_records"] for t, x in document["referential_integrity"].items()}
+    found |= {("value_ranges", "observations", lab): x["out_of_range"] for lab, x in document["value_ranges"].items()}
+    rows = {(r.section, r.table_name, r.subject): r.n_rows if r.section == "row_counts" else r.n_bad for r in report.collect() if r.section != "duplicate_keys"}
+    assert found == rows
+    assert {t: x["duplicate_ids"] for t, x in document["duplicate_keys"].items()} == {r.table_name: r.n_bad for r in report.collect() if r.section == "duplicate_keys"}
+
+
 def test_quality_job_reports_missing_table(spark, scratch):
     t = make_tables(spark)
     del t["encounters"]
