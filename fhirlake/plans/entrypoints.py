@@ -12,12 +12,13 @@ from __future__ import annotations
 import secrets
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fhirlake.operators import analytics, approx, care, cooccurrence, flatten, history, model, quality, views
+from fhirlake.operators import analytics, approx, care, cooccurrence, flatten, history, matching, model, quality, views
 from fhirlake.operators import bundles as bundle_ops
 from fhirlake.plans import jobs
 from fhirlake.session import checkpointed, configure, fresh_dir
-from fhirlake.sources import layers, lookup_layout, warehouse
+from fhirlake.sources import erasure, layers, lookup_layout, warehouse
 from fhirlake.sources.report import write_report
 from fhirlake.sources.tables import read_table, read_tables, table_path
 
@@ -404,6 +405,21 @@ def emergency_free_survival(spark: SparkSession, folder: str) -> DataFrame:
     return care.emergency_free_survival(*_t(spark, folder, "conditions", "encounters"))
 
 
+def matched_diabetes_controls(spark: SparkSession, folder: str) -> DataFrame:
+    return matching.matched_diabetes_controls(*_t(spark, folder, "patients", "conditions", "encounters"))
+
+
+def erase_patients(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the five tables, then erase every patient whose id ends in 0, in place of actual requests."""
+    location = fresh_dir(spark, "erasure")
+    database = location.rsplit("/", 1)[-1].replace("-", "_")
+    spark.sql(f"CREATE DATABASE `{database}` LOCATION '{location}'")
+    for name in erasure.STORED:
+        read_table(spark, folder, name).write.saveAsTable(warehouse.qualified(database, name))
+    requests = read_table(spark, folder, "patients").where(F.col("patient_id").endswith("0")).select("patient_id")
+    return erasure.erase_patients(spark, requests, database)
+
+
 def repair_lab_links(spark: SparkSession, folder: str) -> DataFrame:
     """The encounter found for each unlinked lab result; the observations with these links are written as a table."""
     encounters, observations = _t(spark, folder, "encounters", "observations")
