@@ -369,6 +369,10 @@ def diabetes_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     return model.diabetes_risk_scores(*_t(spark, folder, "patients", "conditions", "observations"))
 
 
+def emergency_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    return model.emergency_risk_scores(*_t(spark, folder, "patients", "conditions", "encounters", "observations"))
+
+
 def condition_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
     return cooccurrence.condition_cooccurrence(*_t(spark, folder, "conditions"))
 
