@@ -72,23 +72,88 @@ def test_all_forms_of_phones_cards_and_names(spark):
 
 
 def test_surrogates_stay_distinct(spark):
-    names = [("name", f"m Name{chr(97 + i % 26)}{chr(97 + i // 26)}") for i in range(60)] + [("phone", f"{i:010d}") for i in range(50)]
+    names = [("name", f"n Name{chr(97 + i % 26)}{chr(97 + i // 26)}") for i in range(60)] + [("phone", f"{i:010d}") for i in range(50)]
     entities = spark.createDataFrame(names + names[:5], "kind string, entity string")
-    got = S.distinct_surrogates(entities).collect()
+    got = S.distinct_surrogates(entities, "one").collect()
     assert len(got) == len(names) == len({(r.kind, r.surrogate) for r in got})
     assert not {r.surrogate for r in got} & {r.entity for r in got}
-    assert set(got) == set(S.distinct_surrogates(entities.repartition(3)).collect())
+    assert set(got) == set(S.distinct_surrogates(entities.repartition(3), "one").collect())
     assert {r.surrogate for r in S.distinct_surrogates(entities, "other").collect()} != {r.surrogate for r in got}
 
 
 def test_thousands_of_surnames_get_distinct_surrogates(spark):
     letters = [chr(97 + i) for i in range(16)]
-    names = [f"{start}{a}{b}{c}" for start in ("m N", "f N", "m Ж") for a in letters[:12] for b in letters for c in letters]
-    got = S.distinct_surrogates(spark.createDataFrame([("name", n) for n in names], "kind string, entity string")).collect()
+    names = [f"{start}{a}{b}{c}" for start in ("n N", "n M", "m Ж") for a in letters[:12] for b in letters for c in letters]
+    got = S.distinct_surrogates(spark.createDataFrame([("name", n) for n in names], "kind string, entity string"), "one").collect()
     assert len(got) == len(names) == len({r.surrogate for r in got}) and not {r.surrogate for r in got} & set(names)
     assert all(r.surrogate[:2] == r.entity[:2] and ("Ж" in r.entity) == r.surrogate.endswith("в") for r in got)
 
 
+def test_a_known_name_goes_wherever_its_text_has_it(spark):
+    texts = [
+        "Mr John Smith came. Smith paid, said John Smith. Dr Jane Miller and SMITH left; Miller's bag stayed.",
+        "Smith and John stay here: this text addresses nobody.",
+        "Herr Dr. Weiß, Frau Weiss, WEISS. Профессор Иванова и Иванова.",
+        "J. Adams wrote. Prof. J. Adams read.",
+        None,
+        "",
+    ]
+    rows = [(i, t) for i, t in enumerate(texts)] + [(0, "Miller and Mr Smith share an id with another text.")]
+    got = S.replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), "one").collect()
+    of = {(r.doc_id, len(r.text or "") > 60): r for r in got}
+    first = re.fullmatch(r"Mr (\w+) (\w+) came\. (\w+) paid, said (\w+) (\w+)\. Dr (\w+) (\w+) and (\w+) left; (\w+)'s bag stayed\.", next(r.text for r in got if r.text and "bag" in r.text))
+    given, surname, *rest = first.groups()
+    assert rest[:3] == [surname, given, surname] and rest[5] == surname.upper() and rest[4] == rest[6]
+    assert not {"John", "Smith", "Jane", "Miller", "SMITH"} & set(first.groups()) and len({given, surname, rest[3], rest[4]}) == 4
+    other = next(r.text for r in got if r.text and "share" in r.text)
+    assert other == f"Miller and Mr {surname} share an id with another text."
+    assert of[1, False].text == texts[1] and of[1, False].n_replaced == 0
+    assert not re.search("Wei|WEI|Иванова", next(r.text for r in got if r.doc_id == 2))
+    assert "Adams" not in of[3, False].text and len(set(re.findall(r"\w\. \w+", of[3, False].text)[:1] + re.findall(r"Prof\. (\w\. \w+)", of[3, False].text))) == 1
+    assert of[4, False].text is None and of[5, False].text == ""
+
+
+def remainder(iban: str) -> int:
+    iban = iban.replace(" ", "")
+    return int("".join(str(int(c, 36)) for c in iban[4:] + iban[:4])) % 97
+
+
+def test_accounts_social_security_numbers_and_long_secrets(spark):
+    ibans = ["DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "NO93 8601 1117 947"]
+    others = ["123-45-6789", "0aB1" * 10, "0a" * 200]
+    neither = ["DE88 3704 0044 0532 0130 00", "000-45-6789", "123-45-67890"]
+    texts = [f"See {x}, please." for x in ibans + others + neither]
+    got = S.replace_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    after = {texts[r.doc_id][4:-9]: r.text[4:-9] for r in got}
+    shape = lambda x: re.sub(r"\d", "0", re.sub("[A-Z]", "A", x))
+    for x in ibans:
+        assert after[x] != x and shape(after[x]) == shape(x) and after[x][:2] == x[:2] and remainder(after[x]) == 1, (x, after[x])
+    for x in others:
+        assert after[x] != x and len(after[x]) == len(x), (x, after[x])
+    assert re.fullmatch(r"\d{3}-\d\d-\d{4}", after[others[0]]) and re.fullmatch("[0-9a-f]{400}", after[others[2]])
+    assert [after[x] for x in neither] == neither
+
+
+def test_thousands_of_given_names_get_distinct_surrogates(spark):
+    letters = [chr(97 + i) for i in range(16)]
+    names = [f"{gender} N{a}{b}{c}" for gender in "fmn" for a in letters[:4] for b in letters for c in letters]
+    got = S.distinct_surrogates(spark.createDataFrame([("given", n) for n in names], "kind string, entity string"), "one").collect()
+    assert len(got) == len(names) == len({r.surrogate[2:] for r in got})
+    assert all(r.surrogate[:2] == r.entity[:2] and r.surrogate.endswith({"f": "na", "m": "n", "n": ""}[r.entity[0]]) for r in got)
+
+
+def test_the_key_comes_from_the_session_and_tables_may_be_empty(spark):
+    people = spark.createDataFrame([(1, "Mr Smith, 212-555-0199")], "doc_id long, text string")
+    spark.conf.set(S.KEY_SETTING, "made up")
+    try:
+        held = S.replace_personal_data(people).first().text
+        assert held == S.replace_personal_data(people, "made up").first().text == S.replace_personal_data(people).first().text
+    finally:
+        spark.conf.unset(S.KEY_SETTING)
+    assert S.replace_personal_data(people).first().text != held
+    assert S.replace_personal_data(people.where("false")).collect() == []
+
+
 def test_given_documents_change_only_where_data_was(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     before = {r.doc_id: r.text for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
