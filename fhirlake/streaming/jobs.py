@@ -17,11 +17,13 @@ Exactly-once output without a transactional table format:
 
 Late lines are never dropped: no watermark is set, and state is keyed by day
 and class (or by arrival day), which stays small however long the stream
-runs.  Patient upserts keep one state row per patient id.
+runs.  Patient upserts need no state: the stored table knows when each record arrived.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -233,24 +235,58 @@ def start_file_sink(
 # --- patient upserts ---------------------------------------------------------
 
 
-def latest_patients_stream(stream: DataFrame) -> DataFrame:
-    """Streaming newest Patient record per id (latest arrival, line, position)."""
-    records = bundle_ops.patient_records(stream)
-    payload = [f.name for f in PATIENTS.fields if f.name != "patient_id"]
-    order = ["received_at", "line_id", "entry_index"]
-    return records.groupBy("patient_id").agg(
-        F.max(F.struct(*[F.col(c) for c in order + payload])).alias("b")
-    )
+RECORD = ["arrived", *[f.name for f in PATIENTS.fields if f.name != "patient_id"]]
+"""A stored record without its id: when it arrived (null for a row of the starting table), then its fields."""
+
+
+def _publish_patients(rows: DataFrame, table: str) -> str:
+    """Store ``rows`` as a table of their own and switch the view ``table`` to it."""
+    stored = f"{table}_{uuid.uuid4().hex[:12]}"
+    rows.select("patient_id", *RECORD).write.format("parquet").saveAsTable(stored)
+    rows.sparkSession.sql(f"CREATE OR REPLACE VIEW {table} AS SELECT * FROM {stored}")
+    return stored
+
 
+def store_patients(patients: DataFrame, table: str) -> None:
+    """Store the patients that arriving records will be merged into; ``table`` is ``database.name``."""
+    _publish_patients(patients.withColumn("arrived", F.lit(None).cast("struct<received_at:timestamp,line_id:bigint,entry_index:int>")), table)
 
-def merged_patients(patients: DataFrame, updates: DataFrame) -> DataFrame:
-    """Current patients with every logged update applied.
 
-    Across micro-batches the newest record wins by the same ordering key, so
-    the result does not depend on processing order or on restarts.
+def merge_patients(lines: DataFrame, table: str) -> str:
+    """Merge the Patient records of ``lines`` into the stored table; returns the name of what now holds its rows.
+
+    A record replaces all stored rows of its id unless a newer record is stored already.
+    Lines may therefore come in any order, and merging them again changes nothing.
+    Readers see the table before the merge or after it.
     """
-    payload = [f.name for f in PATIENTS.fields if f.name != "patient_id"]
-    latest = updates.groupBy("patient_id").agg(F.max("b").alias("b")).select(
-        "patient_id", *[F.col(f"b.{c}").alias(c) for c in payload]
-    )
-    return bundle_ops.apply_patient_updates(patients, latest)
+    stored = lines.sparkSession.table(table)
+    records = bundle_ops.patient_records(lines).withColumn("arrived", F.struct(*bundle_ops.ARRIVAL))
+    newest = records.groupBy("patient_id").agg(F.max(F.struct(*RECORD)).alias("record"))
+    held = stored.where("arrived is not null").select("patient_id", F.struct(*RECORD).alias("held"))
+    newer = newest.join(held, "patient_id", "left").where(F.isnull("held") | (F.col("held") < F.col("record")))
+    newer = newer.select("patient_id", "record.*").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _publish_patients(stored.join(newer.select("patient_id"), "patient_id", "left_anti").unionByName(newer), table)
+    finally:
+        newer.unpersist()
+
+
+def start_patient_upserts(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Merge arriving Patient records into the stored table, once per micro-batch.
+
+    Each merge writes the patients anew, so the trigger sets how often that happens.  The
+    rows before the last merge stay for running readers; older ones of this run are dropped.
+    """
+    made: list[str] = []
+
+    def merge(lines: DataFrame, batch_id: int) -> None:
+        made.append(merge_patients(lines, table))
+        if len(made) > 2:
+            lines.sparkSession.sql(f"DROP TABLE {made.pop(0)}")
+
+    return _run(stream.writeStream.foreachBatch(merge), checkpoint, available_now)
+
+
+def stored_patients(spark: SparkSession, table: str) -> DataFrame:
+    """The stored patients as they are now."""
+    return spark.table(table).select(*PATIENTS.names)

@@ -11,6 +11,8 @@ import json
 from test_flatten import lines_df, clinic_visit, odd_lines
 
 from fhirlake.operators import flatten as FL
+from fhirlake.operators.bundles import upsert_patient_batch
+from fhirlake.sources.schemas import PATIENTS
 from fhirlake.streaming import jobs as S
 
 
@@ -53,16 +55,33 @@ def test_daily_counts_take_late_lines_into_their_day(spark, scratch):
     assert got == {("2019-02-28", "wellness"): 2}
 
 
-def test_patient_upsert_newest_wins_whatever_the_order(spark, scratch):
-    from fhirlake.sources.schemas import PATIENTS
+def test_arriving_patients_merge_into_the_stored_table(spark, scratch):
+    landing, chk, table = f"{scratch}/in", f"{scratch}/chk", "arrivals_test.patients"
+    spark.sql(f"CREATE DATABASE arrivals_test LOCATION '{scratch}/db'")
+    start = [("p1", "male"), ("p1", "female"), ("p2", "male"), ("p5", None), (None, "male"), (None, "male")]
+    base = spark.createDataFrame([(*row, None, None, None) for row in start], PATIENTS)
+    S.store_patients(base, table)
+    arrived = None
+    # The newest record of p1 lands first; older ones and a resent line follow, each in a micro-batch of its own.
+    for day, patient, gender in [(9, "p1", "other"), (3, "p1", "male"), (5, "p2", "female"), (9, "p1", "other"), (4, "p7", "male")]:
+        line = lines_df(spark, [clinic_visit(patient, gender=gender)], start=dt.datetime(2025, 2, day))
+        arrived = line if arrived is None else arrived.union(line)
+        line.coalesce(1).write.mode("append").parquet(landing)
+        if day != 3:  # two files wait for the next start
+            S.start_patient_upserts(S.read_bundle_stream(spark, landing, 1), table, chk).awaitTermination()
+    got = sorted(S.stored_patients(spark, table).collect(), key=str)
+    assert got == sorted(upsert_patient_batch(base, arrived).collect(), key=str)
+    assert sorted((r.patient_id, r.gender) for r in got if r.patient_id) == [("p1", "other"), ("p2", "female"), ("p5", None), ("p7", "male")]
+    S.merge_patients(arrived, table)  # as after a stop between a merge and its record in the checkpoint
+    assert sorted(S.stored_patients(spark, table).collect(), key=str) == got
 
-    landing, out, chk = f"{scratch}/in", f"{scratch}/out", f"{scratch}/chk"
-    newer = clinic_visit("p1", gender="other")
-    # the newer record lands first, the older one arrives in a later file
-    land(spark, landing, [newer], dt.datetime(2025, 2, 1))
-    S.start_updates(S.latest_patients_stream(S.read_bundle_stream(spark, landing)), out, chk).awaitTermination()
-    land(spark, landing, [clinic_visit("p1")], dt.datetime(2025, 1, 1))
-    S.start_updates(S.latest_patients_stream(S.read_bundle_stream(spark, landing)), out, chk).awaitTermination()
-    base = spark.createDataFrame([("p1", "male", None, None, None), ("p5", None, None, None, None)], PATIENTS)
-    merged = S.merged_patients(base, spark.read.parquet(out))
-    assert sorted((r.patient_id, r.gender) for r in merged.collect()) == [("p1", "other"), ("p5", None)]
+
+def test_superseded_patient_tables_are_dropped(spark, scratch):
+    spark.sql(f"CREATE DATABASE dropped_test LOCATION '{scratch}/db'")
+    S.store_patients(spark.createDataFrame([], PATIENTS), "dropped_test.patients")
+    for day in range(1, 6):
+        land(spark, f"{scratch}/in", [clinic_visit(f"p{day}")], dt.datetime(2025, 2, day))
+    S.start_patient_upserts(S.read_bundle_stream(spark, f"{scratch}/in", 1), "dropped_test.patients", f"{scratch}/chk").awaitTermination()
+    # The view, the starting table, which another run made, and the last two merges.
+    assert spark.sql("SHOW TABLES IN dropped_test").count() == 4
+    assert S.stored_patients(spark, "dropped_test.patients").count() == 5
