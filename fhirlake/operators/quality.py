@@ -121,11 +121,7 @@ COMPLETENESS_DDL = (
 def table_stats(
     tables: Tables, targets: Mapping[str, Sequence[str]] = COMPLETENESS_TARGETS
 ) -> dict[str, DataFrame]:
-    """One aggregate per present table: its rows and each target column's nulls.
-
-    The row-count and completeness sections both read these, so a report
-    scans each table once for the two of them.
-    """
+    """One aggregate per present table: its rows and each target column's nulls."""
     out = {}
     for table, df in tables.items():
         present = [c for c in targets.get(table, ()) if c in df.columns]
@@ -156,7 +152,6 @@ def _null_counts(stats: DataFrame, table: str, columns: Sequence[str]) -> DataFr
 def dq_completeness(
     tables: Tables,
     targets: Mapping[str, Sequence[str]] = COMPLETENESS_TARGETS,
-    stats: Mapping[str, DataFrame] | None = None,
     strict: bool = False,
 ) -> DataFrame:
     """Null share of each required column, graded PASS/WARN/FAIL.
@@ -166,7 +161,7 @@ def dq_completeness(
     grades the unrounded share instead of the rounded one.
     """
     spark = _spark(tables)
-    stats = stats if stats is not None else table_stats(tables, targets)
+    stats = table_stats(tables, targets)
     parts: list[DataFrame] = []
     missing: list[tuple] = []
     for table, columns in targets.items():
@@ -395,16 +390,13 @@ def dq_duplicate_keys(tables: Tables, keys: Mapping[str, str] = PRIMARY_KEYS) ->
     return _union(parts, spark, DUPLICATES_DDL)
 
 
-def dq_row_counts(
-    tables: Tables,
-    names: Sequence[str] = FLAT_TABLES,
-    stats: Mapping[str, DataFrame] | None = None,
-) -> DataFrame:
+def dq_row_counts(tables: Tables, names: Sequence[str] = FLAT_TABLES) -> DataFrame:
     """Rows of every present flat table."""
     spark = _spark(tables)
-    stats = stats if stats is not None else table_stats(tables)
     parts = [
-        stats[n].select(F.lit(n).alias("table_name"), "n_rows") for n in names if n in tables
+        tables[n].agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(n).alias("table_name"), "n_rows")
+        for n in names
+        if n in tables
     ]
     return _union(parts, spark, "table_name string, n_rows bigint")
 
@@ -431,27 +423,54 @@ def _section(df: DataFrame, section: str, **cols: Column) -> DataFrame:
     return df.select(*[e.cast(types[n]).alias(n) for e, n in zip(exprs, REPORT_COLUMNS)])
 
 
+MEASURES_DDL = (
+    "section string, table_name string, subject string, n_rows bigint, n_bad bigint,"
+    " expected_range string"
+)
+
+
+def _measures(df: DataFrame, table: str) -> DataFrame:
+    """Rows, missing values and implausible lab values of one table as report rows, from one scan."""
+    n = F.count(F.lit(1))
+    found = [("row_counts", None, n, None, None)]
+    found += [("completeness", c, n, F.count_if(_is_missing(df, c)), None) for c in COMPLETENESS_TARGETS.get(table, ()) if c in df.columns]
+    if table == "observations" and "lab_display" in df.columns:
+        for r in RANGE_RULES:
+            bad = F.count_if(_rule_match(r) & _out_of_range(r)) if "value" in df.columns else None
+            found.append(("value_ranges", r.lab, F.count_if(_rule_match(r)), bad, r.expected_range))
+    none = F.lit(None).cast("long")
+    counts = df.agg(*[c.alias(f"{name}_{i}") for i, row in enumerate(found) for name, c in (("rows", row[2]), ("bad", none if row[3] is None else row[3]))])
+    rows = [
+        F.struct(
+            F.lit(section).alias("section"),
+            F.lit(table).alias("table_name"),
+            F.lit(subject).cast("string").alias("subject"),
+            F.col(f"rows_{i}").alias("n_rows"),
+            F.col(f"bad_{i}").alias("n_bad"),
+            F.lit(expected).cast("string").alias("expected_range"),
+        )
+        for i, (section, subject, _, _, expected) in enumerate(found)
+    ]
+    return counts.select(F.inline(F.array(*rows))).where("section != 'value_ranges' or n_rows > 0")
+
+
 def dq_report(tables: Tables) -> DataFrame:
-    """Row counts and the four checks as one long table, one row per result."""
-    stats = table_stats(tables)
-    rc = dq_row_counts(tables, stats=stats)
-    comp = dq_completeness(tables, stats=stats)
+    """Row counts and the four checks as one long table, one row per result.
+
+    One scan per table gives its row count, missing values and implausible values.
+    Repeated keys and orphans need the rows grouped by key, so each of these checks
+    reads its one key column besides.
+    """
+    c = F.col
+    counted = _union([_measures(tables[t], t) for t in FLAT_TABLES if t in tables], _spark(tables), MEASURES_DDL)
+    pct = pct_half_up(c("n_bad"), F.greatest(c("n_rows"), F.lit(1)), 2)
+    grade = F.when(F.isnull("n_bad"), MISSING).when(c("section") == "completeness", grade_completeness(pct)).otherwise(grade_ranges(pct))
+    counted = counted.withColumns({"pct": pct, "status": F.when(c("section") != "row_counts", grade)}).select(*REPORT_COLUMNS)
+    absent = [(t, x) for t, columns in COMPLETENESS_TARGETS.items() for x in columns if t not in tables or x not in tables[t].columns]
     ri = dq_referential_integrity(tables)
-    vr = dq_value_ranges(tables)
     dk = dq_duplicate_keys(tables)
-    c = F.col
     sections = [
-        _section(rc, "row_counts", table_name=c("table_name"), n_rows=c("n_rows")),
-        _section(
-            comp,
-            "completeness",
-            table_name=c("table_name"),
-            subject=c("column_name"),
-            n_rows=c("n_rows"),
-            n_bad=c("null_count"),
-            pct=c("null_pct"),
-            status=c("status"),
-        ),
+        counted,
         _section(
             ri,
             "referential_integrity",
@@ -462,17 +481,6 @@ def dq_report(tables: Tables) -> DataFrame:
             pct=c("orphan_pct"),
             status=c("status"),
         ),
-        _section(
-            vr,
-            "value_ranges",
-            table_name=F.lit("observations"),
-            subject=c("lab"),
-            n_rows=c("n_checked"),
-            n_bad=c("out_of_range"),
-            pct=c("oor_pct"),
-            expected_range=c("expected_range"),
-            status=c("status"),
-        ),
         _section(
             dk,
             "duplicate_keys",
@@ -483,10 +491,10 @@ def dq_report(tables: Tables) -> DataFrame:
             status=c("status"),
         ),
     ]
-    out = sections[0]
-    for s in sections[1:]:
-        out = out.unionByName(s)
-    return out
+    if absent:
+        rows = _literal_rows(_spark(tables), absent, "table_name string, subject string")
+        sections.append(_section(rows, "completeness", table_name=c("table_name"), subject=c("subject"), status=F.lit(MISSING)))
+    return _union(sections, _spark(tables), "")
 
 
 # Sections whose grades the run summary tallies.  Completeness is not among

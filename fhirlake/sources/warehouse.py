@@ -141,22 +141,28 @@ def cluster_by_patient(
     location: str,
     buckets: int,
     database: str | None = None,
+    files_per_bucket: int = 4,
 ) -> dict[str, str]:
     """Store the flat tables bucketed by ``patient_id`` into the catalog.
 
+    ``files_per_bucket`` tasks write each bucket, every one a file of its own, so that a
+    patient with very many rows doesn't hold up the job.
+
     Every table uses the same bucket count, so joins on ``patient_id`` between
     them need no shuffle; observations are also sorted by ``loinc_code`` and
-    ``encounter_id`` within each bucket.  Rows are stored unchanged.
+    ``encounter_id`` within each file.  Rows are stored unchanged.
     """
     if database:
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location.rstrip('/')}/_db'"
         )
     names = {}
+    # The writer's own rule for buckets, and a share of each that depends on the whole row.
+    bucket = F.pmod(F.hash("patient_id"), F.lit(buckets))
     for name, df in tables.items():
         target = qualified(database, name, spark)
         w = (
-            df.repartition(buckets, "patient_id")
+            df.repartition(buckets * files_per_bucket, bucket, F.pmod(F.xxhash64(*df.columns), F.lit(files_per_bucket)))
             .write.mode("overwrite")
             .format("parquet")
             .option("path", f"{location.rstrip('/')}/{name}")

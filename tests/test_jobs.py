@@ -77,6 +77,15 @@ def test_bucketed_tables_join_without_shuffle(spark, scratch):
     assert "Exchange" not in plan
 
 
+def test_several_tasks_write_the_bucket_of_a_patient_with_many_rows(spark, scratch):
+    rows = spark.range(3000).select(F.lit("p1").alias("patient_id"), F.col("id").cast("string").alias("condition_id"))
+    warehouse.cluster_by_patient(spark, {"conditions": rows}, f"{scratch}/hot", 4, "hot_patient_test", files_per_bucket=3)
+    stored = spark.table("hot_patient_test.conditions")
+    assert stored.count() == 3000 and stored.exceptAll(rows).count() == 0
+    held = [r["count"] for r in stored.groupBy(F.input_file_name()).count().collect()]
+    assert len(held) == 3 and max(held) < 1500
+
+
 def test_quality_job_fails_without_tables(spark, scratch):
     with pytest.raises(FileNotFoundError):
         jobs.quality_report(spark, f"{scratch}/empty", f"{scratch}/r", "2025-01-01")

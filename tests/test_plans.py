@@ -6,8 +6,10 @@ import os
 
 import pytest
 
+from fhirlake.operators.quality import dq_report
 from fhirlake.operators.sql import available
 from fhirlake.plans import entrypoints as E
+from fhirlake.sources.tables import read_tables
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas")
 
@@ -24,6 +26,18 @@ def test_no_python_evaluation(spark, name):
         assert node not in plan
 
 
+def test_report_counts_each_table_in_one_scan(spark):
+    """Besides that scan only key columns are read: a table's own key, and its link to patients."""
+    tables = read_tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    scans = [line for line in plan_text(dq_report(tables)).splitlines() if "observations.parquet" in line]
+    read = sorted(line.split("ReadSchema: ")[1] for line in scans)
+    assert read == [
+        "struct<observation_id:string>",
+        "struct<patient_id:string,loinc_code:string,lab_display:string,value:double,effective_date:string>",
+        "struct<patient_id:string>",
+    ]
+
+
 def test_filters_and_columns_reach_the_scan(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     plan = plan_text(E.a1c_trend(spark, folder))
