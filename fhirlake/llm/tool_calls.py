@@ -2,7 +2,8 @@
 
 Calls and results meet by conversation and identifier.  Calls that wait for other calls
 come after them; otherwise the order of turns holds.  Arguments are checked against the
-declared parameters of the tool.  The JSON has sorted keys at every depth and no spaces.
+declared parameters of the tool.  The JSON has sorted keys at every depth and no spaces,
+and equal numbers of up to 16 characters are written alike: ``1e2`` and ``100.0`` as ``100``.
 DataFrame and SQL functions only.
 
 Defined results: exact copies of a row count once.  Of different calls (or results) with
@@ -28,6 +29,24 @@ KEY = ["conv_id", "call_id"]
 JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "BIGINT": "integer", "DOUBLE": "number", "DECIMAL": "number", "ARRAY": "array", "OBJECT": "object", "VOID": "null"}
 
 
+# A string, or a number with a fraction or an exponent.
+TOKEN = r'"(?:[^"\\]++|\\.)*+"|-?\d++(?:\.\d++(?:[eE][+-]?\d++)?|[eE][+-]?\d++)'
+
+
+def plain_numbers(json: Column) -> Column:
+    """JSON text with short numbers in their plainest form, where that is exact; strings stay as they are."""
+
+    def plain(token: Column) -> Column:
+        exact = token.try_cast("decimal(38,10)")
+        digits = F.regexp_replace(exact.cast("string"), r"\.?0*$", "")
+        short = ~token.startswith('"') & (F.length(token) <= 16) & (exact.cast("double") == token.try_cast("double"))
+        return F.when(short, digits).otherwise(token)
+
+    between, tokens = F.split(json, TOKEN, -1), F.regexp_extract_all(json, F.lit(TOKEN), F.lit(0))
+    rest = F.zip_with(F.transform(tokens, plain), F.slice(between, F.lit(2), F.size(tokens)), lambda token, after: F.concat(token, after))
+    return F.concat(between[0], F.array_join(rest, ""))
+
+
 def first_and_others(rows: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame]:
     """The first row by turn of each identifier, and all different rows besides."""
     rows = rows.select(*KEY, "turn", *columns)
@@ -95,7 +114,7 @@ def linked_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) ->
     """
     calls, other_calls = first_and_others(calls, "name", "arguments", "waits_for")
     results, other_results = first_and_others(results, "content")
-    calls = calls.withColumn("args", F.try_parse_json("arguments"))
+    calls = calls.withColumn("args", F.try_parse_json(plain_numbers(F.col("arguments"))))
     results = results.withColumnRenamed("turn", "result_turn").withColumn("answered", F.lit(True))
     ordered = depths(calls.select(*KEY, "waits_for"))
     linked = calls.join(argument_faults(calls, tools), KEY, "left").join(ordered, KEY, "left").withColumn("called", F.lit(True)).join(results, KEY, "full")
@@ -107,7 +126,7 @@ def linked_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) ->
     )
     message = F.to_json(F.struct(F.col("args").alias("arguments"), F.col("call_id").alias("id"), "name", F.col("content").alias("result")))
     linked = linked.select(*KEY, "depth", F.coalesce("turn", "result_turn").alias("turn"), problem.alias("problem"), message.alias("message"))
-    others = other_calls.withColumn("args", F.try_parse_json("arguments")).unionByName(other_results, allowMissingColumns=True)
+    others = other_calls.withColumn("args", F.try_parse_json(plain_numbers(F.col("arguments")))).unionByName(other_results, allowMissingColumns=True)
     unlinked = F.when(F.isnull("conv_id") | F.isnull("call_id"), "no identifier").otherwise("repeated identifier")
     others = others.select(*KEY, F.lit(None).cast("int").alias("depth"), "turn", unlinked.alias("problem"), message.alias("message"))
     last = F.col("problem").isin("no identifier", "repeated identifier")

@@ -48,6 +48,17 @@ def test_links_order_and_checks(spark):
     assert '"b":1' in got[1, "y"].message
 
 
+def test_equal_numbers_are_written_alike(spark):
+    written = {
+        '{"a":1e2,"b":100.0}': '{"a":100,"b":100}', '{"a":1.50,"b":-0.0}': '{"a":1.5,"b":0}', '{"a":2.5E7,"b":10}': '{"a":25000000,"b":10}',
+        '{"a":0.05,"b":1,"note":"1e2 \\" 3.0"}': '{"a":0.05,"b":1,"note":"1e2 \\" 3.0"}', '{"a":1e-12,"b":1}': '{"a":1.0E-12,"b":1}',
+    }
+    calls = [(1, i, str(i), "add", text, []) for i, text in enumerate(written)]
+    got = linked_tool_calls(*tables(spark, calls, [(1, 9, c[2], "1.0") for c in calls])).collect()
+    assert {int(r.call_id): (r.message.split(',"id"')[0], r.problem) for r in got} == {i: ('{"arguments":' + w, None) for i, w in enumerate(written.values())}
+    assert all('"result":"1.0"' in r.message for r in got)
+
+
 def test_tool_without_parameters(spark):
     calls = [(1, 1, "a", "now", "{}", []), (1, 2, "b", "now", '{"zone": 1}', [])]
     one, two, tools = tables(spark, calls, [(1, 3, "a", "noon"), (1, 3, "b", "noon")])
