@@ -228,3 +228,20 @@ def test_assemble_round_trip(spark, value):
     assert assemble_bundles(p, c, e, o).count() == 2
     # p1 holds three child rows, so with max_entries=1 it spans several parts
     assert out.where("patient_id = 'p1'").count() >= 2
+
+
+def test_large_bundles_are_joined_from_pieces(spark, monkeypatch):
+    import json
+
+    from fhirlake.operators import assemble
+    from fhirlake.sources.schemas import CONDITIONS, ENCOUNTERS, OBSERVATIONS
+
+    monkeypatch.setattr(assemble, "PIECE", 3)
+    p = spark.createDataFrame([(i, None, None, None, None) for i in ("big", "big", "small", "alone")], PATIENTS)
+    c = spark.createDataFrame([(f"c{i}", "big", None, None, None, None) for i in range(9)] + [("c", "small", None, None, None, None)], CONDITIONS)
+    e = spark.createDataFrame([(f"e{i}", who, None, None, None) for i in range(9) for who in ("big", "ghost")], ENCOUNTERS)
+    o = spark.createDataFrame([("o", "big") + (None,) * 7] * 2, OBSERVATIONS)
+    found = {r.patient_id: [x["resource"] for x in json.loads(r.bundle)["entry"]] for r in assemble.assemble_bundles(p, c, e, o).collect()}
+    assert {k: len(v) for k, v in found.items()} == {"big": 22, "small": 2, "alone": 1}
+    assert [x["resourceType"] for x in found["big"]] == ["Patient"] * 2 + ["Condition"] * 9 + ["Encounter"] * 9 + ["Observation"] * 2
+    assert {x["id"] for x in found["big"]} == {"big", "o"} | {f"{k}{i}" for k in "ce" for i in range(9)}
