@@ -79,26 +79,36 @@ def lab_results_per_encounter_class_and_code(encounters: DataFrame, observations
     )
 
 
-def with_likely_encounters(encounters: DataFrame, observations: DataFrame, max_days: int = 7) -> DataFrame:
-    """``observations`` with ``unlinked``, and for such rows ``new_encounter_id`` and ``days_after``.
+def linked_results(encounters: DataFrame, observations: DataFrame, linked: bool = True) -> DataFrame:
+    """The ``observations`` whose encounter is in ``encounters``, or all others.
 
-    A result without a valid encounter most likely belongs to the patient's latest
-    encounter of its day or up to ``max_days`` before; ties go to the smallest id.
-    Each encounter day stands for the days it can serve, so the search is a join on
-    patient and day, never one over all pairs of a patient's rows.
+    Both sides grow with the tables and are much larger than their files, hence a merge join.
     """
-    usable = encounters.where(F.col("encounter_id").isNotNull())
-    starts = usable.where(F.col("patient_id").isNotNull()).select("patient_id", calendar_day(F.col("encounter_start")).alias("start"), "encounter_id")
-    starts = starts.where("start is not null").groupBy("patient_id", "start").agg(F.min("encounter_id").alias("id"))
-    served = starts.withColumn("after", F.explode(F.sequence(F.lit(0), F.lit(max_days))))
-    nearest = served.groupBy("patient_id", F.date_add("start", F.col("after")).alias("_day")).agg(F.min(F.struct("after", "id")).alias("_near"))
+    known = encounters.where(F.col("encounter_id").isNotNull()).select("encounter_id")
+    return observations.join(known.hint("merge"), "encounter_id", "left_semi" if linked else "left_anti").select(*observations.columns)
+
+
+def likely_encounters(encounters: DataFrame, observations: DataFrame, max_days: int = 7) -> DataFrame:
+    """The ``observations`` without a valid encounter, with ``new_encounter_id`` and ``days_after``.
+
+    Such a result most likely belongs to the patient's latest encounter of its day or up
+    to ``max_days`` before; ties go to the smallest id.  A patient's encounter days become
+    one row per calendar year that they can serve, so a result never meets more than about
+    a year of them, nor is a row made for each day served.
+    """
+    starts = encounters.where("encounter_id is not null and patient_id is not null").select("patient_id", calendar_day(F.col("encounter_start")).alias("start"), "encounter_id")
+    years = F.sequence(F.year("start"), F.year(F.date_add("start", max_days)))
+    served = starts.where("start is not null").withColumn("_year", F.explode(years)).repartition("patient_id", "_year")
+    days = served.groupBy("patient_id", "_year", "start").agg(F.min("encounter_id").alias("id"))
+    visits = days.groupBy("patient_id", "_year").agg(F.collect_list(F.struct("start", "id")).alias("_visits"))
     # As in splittable_keys: one more shuffle of the small side lets the join split a busy patient.
-    nearest = nearest.repartition("patient_id", "_day", F.substring("patient_id", 1, 1))
-    known = splittable_keys(usable, "encounter_id").withColumn("_known", F.lit(True))
-    flagged = observations.join(known, "encounter_id", "left").withColumn("unlinked", F.isnull("_known"))
-    day = F.when(F.col("unlinked"), calendar_day(F.col("effective_date")))
-    found = flagged.withColumn("_day", day).join(nearest, ["patient_id", "_day"], "left")
-    return found.select(*observations.columns, "unlinked", F.col("_near.id").alias("new_encounter_id"), F.col("_near.after").alias("days_after"))
+    visits = visits.repartition("patient_id", "_year", F.substring("patient_id", 1, 1))
+    lost = linked_results(encounters, observations, linked=False).withColumn("_day", calendar_day(F.col("effective_date")))
+    found = lost.withColumn("_year", F.year("_day")).join(visits.hint("merge"), ["patient_id", "_year"], "left")
+    # One entry per day, so the greatest is the latest day's.
+    near = F.array_max(F.filter("_visits", lambda v: F.date_diff("_day", v["start"]).between(0, max_days)))
+    found = found.withColumn("_near", near)
+    return found.select(*observations.columns, F.col("_near.id").alias("new_encounter_id"), F.date_diff("_day", "_near.start").alias("days_after"))
 
 
 def emergency_free_survival(conditions: DataFrame, encounters: DataFrame) -> DataFrame:
