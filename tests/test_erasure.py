@@ -64,3 +64,21 @@ def test_a_stop_while_overwriting_loses_nothing(spark, database, monkeypatch):
         with pytest.raises(RuntimeError):
             report(spark, database, "a-1")
     assert report(spark, database, "a-1") == {t: (n - gone, 0, 0) for t, (n, gone, _) in ERASED.items()}
+
+
+def test_many_erased_patients_give_the_same(spark, database, monkeypatch):
+    monkeypatch.setattr(erasure, "FEW", 0)
+    assert report(spark, database, "a-1", "unknown", None) == ERASED
+
+
+def test_stored_rows_are_not_shuffled(spark, database):
+    held = []
+    found = erasure.lookup(spark.createDataFrame([("a-1",)], "key string"), held)
+    marked = erasure.with_erased(spark.table(f"{database}.observations"), found)
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "SortMergeJoin" not in marked._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+        held[0].unpersist()
